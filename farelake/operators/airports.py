@@ -83,19 +83,19 @@ def route_distances(airports: DataFrame) -> DataFrame:
 
 
 AIRPORT_CTES = """
-resolved AS (
+airport_resolved AS (
   SELECT upper(coalesce(nullif(trim(iata), ''), nullif(trim(iata_code), ''), nullif(trim(code), ''))) AS code,
          coalesce(nullif(trim(city), ''), nullif(trim(city_name), '')) AS city,
          CAST(round(coalesce(nullif(lat, 0), nullif(latitude, 0), 0), 5) AS DECIMAL(8,5)) AS lat,
          CAST(round(coalesce(nullif(lon, 0), nullif(longitude, 0), nullif(lng, 0), 0), 5) AS DECIMAL(8,5)) AS lon
   FROM airport_list
-), ranked AS (
+), airport_ranked AS (
   SELECT *, CASE WHEN code IS NOT NULL AND city IS NOT NULL THEN
          row_number() OVER (PARTITION BY code, (code IS NOT NULL AND city IS NOT NULL)
                             ORDER BY city, lat, lon) END AS rn
-  FROM resolved
+  FROM airport_resolved
 ), airports AS (
-  SELECT code AS iata, city, lat, lon FROM ranked WHERE rn = 1
+  SELECT code AS iata, city, lat, lon FROM airport_ranked WHERE rn = 1
 )
 """
 
@@ -113,7 +113,7 @@ AIRPORT_LOAD_SQL = "WITH " + AIRPORT_CTES + "SELECT * FROM airports"
 AIRPORT_QUARANTINE_SQL = "WITH " + AIRPORT_CTES + """
 SELECT code, city, CASE WHEN code IS NULL THEN 'no_code' WHEN city IS NULL THEN 'no_city'
                         ELSE 'duplicate_code' END AS reason
-FROM ranked WHERE rn IS NULL OR rn > 1
+FROM airport_ranked WHERE rn IS NULL OR rn > 1
 """
 
 ROUTE_DISTANCES_SQL = "WITH " + AIRPORT_CTES + ", " + DISTANCE_CTE + "SELECT * FROM distances"
