@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import DISCOVERY_LEADS, day_parity, due_leads, md5_parity, tier
+from farelake.operators.dims import sized_broadcast
 
 
 def scrape_days(history: DataFrame) -> DataFrame:
@@ -26,7 +27,9 @@ def route_schedule(config: DataFrame, history: DataFrame) -> DataFrame:
     """
     routes = config.select("route_code", md5_parity(F.col("route_code")).alias("parity"))
     days = scrape_days(history).withColumn("parity", day_parity(F.col("scrape_date")))
-    return routes.join(days, "parity").select("route_code", "scrape_date", "parity")
+    # a two-valued join key must not be shuffled: the calendar side is broadcast
+    # after its size (days in the history's span) is checked
+    return routes.join(sized_broadcast(days), "parity").select("route_code", "scrape_date", "parity")
 
 
 def expected_observations(schedule: DataFrame, config: DataFrame) -> DataFrame:
@@ -45,18 +48,24 @@ def _observed_keys(history: DataFrame) -> DataFrame:
 
 
 def coverage_by_tier(expected: DataFrame, history: DataFrame) -> DataFrame:
+    """Expected, observed and extra rows per (route, tier).
+
+    One full outer join on the observation key classifies every row at once:
+    expected only (a gap), both (observed), history only (extra). Both sides
+    are unique on the key, so the join is one-to-one.
+    """
     keys = ["route_code", "airline", "travel_date", "scrape_date"]
-    obs = _observed_keys(history)
-    hit = expected.join(obs.select(*keys).withColumn("_hit", F.lit(1)), keys, "left")
-    cov = hit.groupBy("route_code", "tier").agg(
-        F.count(F.lit(1)).alias("expected"), F.count("_hit").alias("observed"))
-    extra = (obs.join(expected.select(*keys), keys, "left_anti")
-             .groupBy("route_code", tier(F.col("days_before_travel")).alias("tier"))
-             .agg(F.count(F.lit(1)).alias("extra")))
-    return (cov.join(extra, ["route_code", "tier"], "left")
+    obs = _observed_keys(history).withColumn("_h", F.lit(True))
+    exp = expected.select(*keys, "tier").withColumn("_e", F.lit(True))
+    j = exp.join(obs, keys, "full_outer")
+    t = F.coalesce(F.col("tier"), tier(F.col("days_before_travel")))
+    g = j.groupBy("route_code", t.alias("tier")).agg(
+        F.count("_e").alias("expected"),
+        F.count(F.when(F.col("_e") & F.col("_h"), 1)).alias("observed"),
+        F.count(F.when(F.col("_e").isNull(), 1)).alias("extra"))
+    return (g.where(F.col("expected") > 0)
             .select("route_code", "tier", "expected", "observed",
-                    (F.col("observed") / F.col("expected")).cast("double").alias("coverage"),
-                    F.coalesce("extra", F.lit(0)).cast("bigint").alias("extra")))
+                    (F.col("observed") / F.col("expected")).cast("double").alias("coverage"), "extra"))
 
 
 def coverage_gaps(expected: DataFrame, history: DataFrame) -> DataFrame:
