@@ -57,7 +57,7 @@ def best_weekday(history: DataFrame, route: str | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("samples"), F.sum(F.col("price_inr").cast("bigint")).alias("_s"),
         F.min("travel_date").alias("_d"))
     return g.select(F.rpad(F.date_format("_d", "EEEE"), 9, " ").alias("weekday"), "dow_num",
-                    ratio_round(F.col("_s"), F.col("samples")).alias("avg_price"), "samples")
+                    ratio_round("_s", "samples").alias("avg_price"), "samples")
 
 
 def co2_by_airline(history: DataFrame) -> DataFrame:
@@ -66,9 +66,9 @@ def co2_by_airline(history: DataFrame) -> DataFrame:
         F.sum(F.col("co2_kg").cast("bigint")).alias("_sc"),
         F.count("co2_vs_avg").alias("_nv"), F.sum("co2_vs_avg").alias("_sv"))
     return g.select("airline",
-                    ratio_round(F.col("_sc"), F.col("samples")).alias("avg_co2_kg"),
-                    ratio_round(decimal_units(F.col("_sv"), 1), F.col("_nv") * 10, 1, 5).alias("avg_vs_baseline"),
-                    eco_score(F.col("_nv"), F.col("_sv")).alias("eco_score"),
+                    ratio_round("_sc", "samples").alias("avg_co2_kg"),
+                    ratio_round(decimal_units("_sv", 1), "_nv * 10", 1, 5).alias("avg_vs_baseline"),
+                    eco_score("_nv", "_sv").alias("eco_score"),
                     "samples")
 
 
@@ -86,8 +86,8 @@ def _spikes(history: DataFrame, current_rows: DataFrame) -> DataFrame:
     spike = F.col("current_price").cast("bigint") * F.col("_n") * 10 > F.col("_s") * SPIKE_FACTOR_TENTHS
     return j.where(spike).select(
         "route_code", "airline", "travel_date", "current_price",
-        ratio_round(F.col("_s"), F.col("_n")).cast("int").alias("hist_avg_price"),
-        ratio_round((F.col("current_price") * F.col("_n") - F.col("_s")) * 100, F.col("_s")).alias("pct_above_avg"))
+        ratio_round("_s", "_n").cast("int").alias("hist_avg_price"),
+        ratio_round("(current_price * _n - _s) * 100", "_s").alias("pct_above_avg"))
 
 
 def spike_alert(history: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ def price_change_by_travel_date(history: DataFrame) -> DataFrame:
         first.alias("first_price"), F.col("_f.days_before_travel").alias("first_days_before_travel"),
         last.alias("last_price"), F.col("_l.days_before_travel").alias("last_days_before_travel"),
         "min_price",
-        ratio_round((last - first).cast("bigint") * 100, first, 1, 9).alias("change_pct"))
+        ratio_round("CAST(_l.price_inr - _f.price_inr AS BIGINT) * 100", "_f.price_inr", 1, 9).alias("change_pct"))
 
 
 PRICE_CURVE_ROUTE_SQL = HISTORY_SQL + """

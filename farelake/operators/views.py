@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.history import HISTORY_SQL
 
-from farelake.functions.rounding import decimal_units, ratio_round
+from farelake.functions.rounding import decimal_units, ratio_round, ratio_round_sql
 
 LATEST_COLUMNS = [
     "obs_id", "route_code", "from_iata", "to_iata", "from_city", "to_city", "airline", "travel_date",
@@ -33,7 +33,7 @@ def price_curves(history: DataFrame) -> DataFrame:
     """
     key = ["route_code", "airline", "days_before_travel"]
     avg = history.groupBy(*key).agg(
-        ratio_round(F.sum(F.col("price_inr").cast("bigint")), F.count(F.lit(1))).alias("avg_price_at_lead_time"))
+        ratio_round("sum(CAST(price_inr AS BIGINT))", "count(1)").alias("avg_price_at_lead_time"))
     return (history.select("obs_id", "route_code", "airline", "travel_date", "days_before_travel",
                            "price_inr", "scraped_at")
             .join(avg, key)
@@ -41,10 +41,12 @@ def price_curves(history: DataFrame) -> DataFrame:
                     "scraped_at", "avg_price_at_lead_time"))
 
 
-def eco_score(n_vs, sum_vs):
-    """round(100 - avg co2_vs_avg), exactly; null when no value is present."""
+def eco_score(n_vs: str, sum_vs: str) -> Column:
+    """round(100 - avg co2_vs_avg), exactly; null when no value is present.
+
+    `n_vs` and `sum_vs` name the count and sum of co2_vs_avg."""
     vs10 = decimal_units(sum_vs, 1)
-    return F.when(n_vs > 0, ratio_round(n_vs * 1000 - vs10, n_vs * 10))
+    return F.expr(f"CASE WHEN {n_vs} > 0 THEN {ratio_round_sql(f'{n_vs} * 1000 - {vs10}', f'{n_vs} * 10')} END")
 
 
 def airline_comparison(history: DataFrame) -> DataFrame:
@@ -58,10 +60,10 @@ def airline_comparison(history: DataFrame) -> DataFrame:
     )
     return g.select(
         *key, "observations",
-        ratio_round(F.col("_sp"), F.col("observations")).alias("avg_price"),
+        ratio_round("_sp", "observations").alias("avg_price"),
         "min_price",
-        ratio_round(decimal_units(F.col("_sv"), 1), F.col("_nv") * 10, 1, 5).alias("avg_co2_vs_avg"),
-        eco_score(F.col("_nv"), F.col("_sv")).alias("eco_score"),
+        ratio_round(decimal_units("_sv", 1), "_nv * 10", 1, 5).alias("avg_co2_vs_avg"),
+        eco_score("_nv", "_sv").alias("eco_score"),
     )
 
 

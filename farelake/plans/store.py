@@ -2,7 +2,12 @@
 whole-table snapshots.
 
 * PartitionedTable: parquet partitioned by a date column. Appends add files;
-  `replace_partitions` rewrites only the partitions present in its input.
+  `replace_partitions` rewrites only the partitions present in its input;
+  `read_partitions` opens only the named partition folders, so a job that
+  touches a few days never lists the files of the whole table. Writes are
+  rebalanced on the partition column: adaptive execution splits a large day
+  into several tasks and packs small days together, so each partition gets a
+  few files of the advisory size instead of one file per task.
 * VersionedTable: each publish writes a complete new version folder; a version
   becomes visible when Spark's commit marker (_SUCCESS) exists, and readers
   resolve the newest visible version. A reader therefore never sees an empty or
@@ -85,11 +90,25 @@ class PartitionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(self.path)
 
+    def read_partitions(self, values) -> DataFrame:
+        """The rows of the partitions whose value is in `values` (missing ones are empty)."""
+        present = set(self.partition_values())
+        wanted = sorted({str(v) for v in values} & present)
+        if not wanted:
+            if self.schema is None:
+                return self.read().limit(0)
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(*[f"{self.path}/{self.partition_col}={v}" for v in wanted])
+
     def _writer(self, df: DataFrame):
         if self.schema is None:
             self.schema = df.schema
         cols = [self.partition_col, *self.sort_within]
-        return df.sortWithinPartitions(*cols).write.partitionBy(self.partition_col)
+        return (df.hint("rebalance", self.partition_col).sortWithinPartitions(*cols)
+                .write.partitionBy(self.partition_col))
 
     def append(self, df: DataFrame) -> None:
         self._writer(df).mode("append").parquet(self.path)
