@@ -73,8 +73,13 @@ PARSED_COLUMNS = ["block_id", "page_id", "airline", "price_inr", "departure_time
 
 def parse(blocks: DataFrame, carrier_list: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed fields of every valid card (daily reading)."""
+    return parse_screened(with_card_fields(blocks, carrier_list), keep)
+
+
+def parse_screened(fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """parse() of blocks that already carry with_card_fields' columns."""
     t = F.col("text")
-    valid = with_card_fields(blocks, carrier_list).where(F.col("reason").isNull())
+    valid = fields.where(F.col("reason").isNull())
     parsed = (valid
               .withColumn("stops", ct.stops(t))
               .select(*PARSED_COLUMNS[:2], "airline",

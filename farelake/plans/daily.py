@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,11 +32,20 @@ BATCH_COLUMNS = ["page_id", "route_code", "from_iata", "to_iata", "from_city", "
                  "co2_kg", "co2_vs_avg", "trip_type"]
 
 
-def snapshot_candidates(inp: Inputs) -> DataFrame:
+def daily_pages(inp: Inputs) -> DataFrame:
+    return inp.searches("daily", ok_only=True).select("page_id", "route_code", "travel_date", "fetched_at")
+
+
+def screened_blocks(inp: Inputs) -> DataFrame:
+    """Kept blocks of the successful daily pages with their card fields and screening reason."""
+    return cards.with_card_fields(inp.blocks_of(daily_pages(inp)), inp.carrier_list)
+
+
+def snapshot_candidates(inp: Inputs, screened: DataFrame | None = None) -> DataFrame:
     """Best card per (daily page, target) projected onto the snapshot row."""
-    pages = inp.searches("daily", ok_only=True).select("page_id", "route_code", "travel_date", "fetched_at")
-    kept = inp.blocks_of(pages)
-    parsed = cards.parse(kept, inp.carrier_list, keep=("selector", "ordinal"))
+    pages = daily_pages(inp)
+    screened = screened if screened is not None else screened_blocks(inp)
+    parsed = cards.parse_screened(screened, keep=("selector", "ordinal"))
     best = cards.best_cards(pages, parsed, inp.targets, inp.carrier_list)
     cfg = inp.config.select("route_code", "from_iata", "to_iata", "from_city", "to_city")
     rows = best.join(cfg, "route_code").withColumn("scraped_date", scrape_day(F.col("fetched_at")))
@@ -77,10 +87,15 @@ def run_daily(spark: SparkSession, inp: Inputs, store: HistoryStore, state: Summ
         routes = int(counts.routes)
         if counts.failed:
             status, error = "partial", f"{counts.failed} searches timed out or were refused"
-        _quarantine_cards(inp, f"{run_folder}/rejected_cards")
-        cand = snapshot_candidates(inp)
-        result = store.append_rows(cand, [F.col("scraped_at").asc(), F.col("page_id").asc()],
-                                   stage_path=staged_path, extra=("page_id",))
+        # screened once, used for both the rejected-card quarantine and the candidates
+        screened = screened_blocks(inp).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _quarantine_cards(screened, f"{run_folder}/rejected_cards")
+            cand = snapshot_candidates(inp, screened)
+            result = store.append_rows(cand, [F.col("scraped_at").asc(), F.col("page_id").asc()],
+                                       stage_path=staged_path, extra=("page_id",))
+        finally:
+            screened.unpersist()
         written = result.written
         appended = result.staged.select(*BATCH_COLUMNS)
         state.refresh_days(store, result.days, run_time)
@@ -98,8 +113,7 @@ def staged_schema(spark: SparkSession, inp: Inputs) -> T.StructType:
     return snapshot_candidates(inp).select(*BATCH_COLUMNS).schema
 
 
-def _quarantine_cards(inp: Inputs, path: str) -> None:
+def _quarantine_cards(screened: DataFrame, path: str) -> None:
     """Rejected blocks of the day's daily pages, with the failed rule."""
-    pages = inp.searches("daily", ok_only=True).select("page_id")
-    rejected = cards.screen(inp.blocks_of(pages), inp.carrier_list).where(F.col("reason").isNotNull())
+    rejected = screened.where(F.col("reason").isNotNull()).select("block_id", "page_id", "reason")
     rejected.write.mode("errorifexists").parquet(path)

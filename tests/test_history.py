@@ -85,5 +85,6 @@ def test_append_reads_only_touched_partitions(spark, sf001, scratch):
     store = HistoryStore(spark, scratch)
     store.append_observations(obs)
     keys = store.existing_keys(["2026-03-05"])
-    plan = keys._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(scraped_date" in plan and "2026-03-05" in plan
+    files = keys.inputFiles()
+    assert files and all("/scraped_date=2026-03-05/" in f for f in files)
+    assert len(store.days()) > 1
