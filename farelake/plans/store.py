@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -103,15 +103,20 @@ class PartitionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(*[f"{self.path}/{self.partition_col}={v}" for v in wanted])
 
-    def _writer(self, df: DataFrame):
+    def _writer(self, df: DataFrame, observation: Observation | None = None, metrics: tuple[Column, ...] = ()):
         if self.schema is None:
             self.schema = df.schema
         cols = [self.partition_col, *self.sort_within]
-        return (df.hint("rebalance", self.partition_col).sortWithinPartitions(*cols)
-                .write.partitionBy(self.partition_col))
-
-    def append(self, df: DataFrame) -> None:
-        self._writer(df).mode("append").parquet(self.path)
+        out = df.hint("rebalance", self.partition_col).sortWithinPartitions(*cols)
+        if observation is not None:
+            # on top of the written plan, so an append that adaptive execution
+            # finds empty still reports its metrics (as zero)
+            out = out.observe(observation, *metrics)
+        return out.write.partitionBy(self.partition_col)
+
+    def append(self, df: DataFrame, observation: Observation | None = None, metrics: tuple[Column, ...] = ()) -> None:
+        """Add `df`'s rows; `observation` receives `metrics` over exactly the rows written."""
+        self._writer(df, observation, metrics).mode("append").parquet(self.path)
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Rewrite exactly the partitions present in `df` (dynamic overwrite)."""
