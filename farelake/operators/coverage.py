@@ -12,21 +12,24 @@ from farelake.operators.dims import sized_broadcast
 
 
 def scrape_days(history: DataFrame) -> DataFrame:
-    """Every calendar day from the first to the last scrape day of the history."""
+    """Every calendar day from the first to the last scrape day of `history`
+    (any frame with scraped_date)."""
     span = history.agg(F.min("scraped_date").alias("a"), F.max("scraped_date").alias("b"))
     return span.where(F.col("a").isNotNull()).select(
         F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 DAY"))).alias("scrape_date"))
 
 
-def route_schedule(config: DataFrame, history: DataFrame) -> DataFrame:
+def route_schedule(config: DataFrame, days: DataFrame) -> DataFrame:
     """(route, day) pairs where the route's md5 parity equals the day-of-year parity.
 
+    `days` holds the calendar's scrape days (column scrape_date, see scrape_days).
+
     An equi-join on parity between routes and the day calendar; both are small
     dimensions (routes, and days in the history's span), sized at run time by
     the adaptive planner.
     """
     routes = config.select("route_code", md5_parity(F.col("route_code")).alias("parity"))
-    days = scrape_days(history).withColumn("parity", day_parity(F.col("scrape_date")))
+    days = days.withColumn("parity", day_parity(F.col("scrape_date")))
     # a two-valued join key must not be shuffled: the calendar side is broadcast
     # after its size (days in the history's span) is checked
     return routes.join(sized_broadcast(days), "parity").select("route_code", "scrape_date", "parity")
@@ -47,28 +50,54 @@ def _observed_keys(history: DataFrame) -> DataFrame:
                           "days_before_travel")
 
 
-def coverage_by_tier(expected: DataFrame, history: DataFrame) -> DataFrame:
-    """Expected, observed and extra rows per (route, tier).
+TIERS = ("daily", "3-day", "weekly")
+
+
+def _in_tier(name: str):
+    return lambda lead: tier(lead) == name
 
-    One full outer join on the observation key classifies every row at once:
-    expected only (a gap), both (observed), history only (extra). Both sides
-    are unique on the key, so the join is one-to-one.
+
+def coverage_by_tier(config: DataFrame, history: DataFrame, days: DataFrame) -> DataFrame:
+    """Expected, observed and extra rows per (route, tier), without listing expected rows.
+
+    `days` holds the scrape days the calendar spans (scrape_date). A history row
+    is expected exactly when its route is configured with its airline, its scrape
+    day has the route's parity and its lead is a due lead, so `observed` and
+    `extra` come from one aggregation over the history (combined map-side). The
+    expected count of a (route, tier) is a product: scheduled days x configured
+    airlines x due leads in the tier. No join ever sees the expected rows, whose
+    number is routes x airlines x days x leads.
     """
-    keys = ["route_code", "airline", "travel_date", "scrape_date"]
-    obs = _observed_keys(history).withColumn("_h", F.lit(True))
-    exp = expected.select(*keys, "tier").withColumn("_e", F.lit(True))
-    j = exp.join(obs, keys, "full_outer")
-    t = F.coalesce(F.col("tier"), tier(F.col("days_before_travel")))
-    g = j.groupBy("route_code", t.alias("tier")).agg(
-        F.count("_e").alias("expected"),
-        F.count(F.when(F.col("_e") & F.col("_h"), 1)).alias("observed"),
-        F.count(F.when(F.col("_e").isNull(), 1)).alias("extra"))
-    return (g.where(F.col("expected") > 0)
-            .select("route_code", "tier", "expected", "observed",
-                    (F.col("observed") / F.col("expected")).cast("double").alias("coverage"), "extra"))
+    leads_in_tier = F.array(*[F.struct(F.lit(t).alias("tier"), F.size(F.filter(due_leads(), _in_tier(t))).alias("leads"))
+                              for t in TIERS])
+    per_parity = (days.groupBy(day_parity(F.col("scrape_date")).alias("parity"))
+                  .agg(F.count(F.lit(1)).alias("days")))
+    routes = (config.select("route_code", md5_parity(F.col("route_code")).alias("parity"),
+                            F.array_distinct("airlines").alias("airlines"))
+              .join(sized_broadcast(per_parity), "parity"))
+    expected = (routes.select("route_code", "days", F.size("airlines").alias("n_airlines"),
+                              F.explode(leads_in_tier).alias("_t"))
+                .select("route_code", F.col("_t.tier").alias("tier"),
+                        (F.col("days") * F.col("n_airlines") * F.col("_t.leads")).cast("bigint").alias("expected"))
+                .where(F.col("expected") > 0))
+    lead = F.col("days_before_travel")
+    is_expected = (F.array_contains("airlines", F.col("airline"))
+                   & (day_parity(F.col("scraped_date")) == F.col("parity"))
+                   & F.array_contains(due_leads(), lead))
+    seen = (history.select("route_code", "airline", "scraped_date", "days_before_travel")
+            .join(sized_broadcast(routes.select("route_code", "parity", "airlines")), "route_code")
+            .groupBy("route_code", tier(lead).alias("tier"))
+            .agg(F.count(F.when(is_expected, 1)).alias("observed"),
+                 F.count(F.when(~is_expected, 1)).alias("extra")))
+    return (expected.join(seen, ["route_code", "tier"], "left")
+            .select("route_code", "tier", "expected",
+                    F.coalesce("observed", F.lit(0)).cast("bigint").alias("observed"),
+                    (F.coalesce("observed", F.lit(0)) / F.col("expected")).cast("double").alias("coverage"),
+                    F.coalesce("extra", F.lit(0)).cast("bigint").alias("extra")))
 
 
 def coverage_gaps(expected: DataFrame, history: DataFrame) -> DataFrame:
+    """Expected rows without a history row: an anti join on the full observation key."""
     keys = ["route_code", "airline", "travel_date", "scrape_date"]
     return expected.join(_observed_keys(history).select(*keys), keys, "left_anti") \
         .select("route_code", "airline", "scrape_date", "travel_date", "lead", "tier")
@@ -141,3 +170,38 @@ expected AS (SELECT s.route_code, c.airline, s.scrape_date, CAST(s.scrape_date +
 
 ROUTE_SCHEDULE_SQL = _CONFIG_SQL + _SCHEDULE_SQL + "SELECT * FROM schedule"
 EXPECTED_OBSERVATIONS_SQL = _CONFIG_SQL + _SCHEDULE_SQL + "SELECT * FROM expected"
+
+_HISTORY_KEYS_SQL = """
+landed AS (SELECT *, CAST(timezone('UTC', scraped_at) AS DATE) AS scraped_date FROM fare_observations
+           WHERE price_inr > 0 AND (duration_minutes IS NULL OR duration_minutes > 0)),
+hist AS (SELECT DISTINCT route_code, airline, travel_date, scraped_date,
+                CAST(travel_date - scraped_date AS INTEGER) AS days_before_travel FROM landed)
+"""
+
+# brute force: list every expected row, then match history rows one to one
+COVERAGE_BY_TIER_SQL = _CONFIG_SQL + _SCHEDULE_SQL + ", " + _HISTORY_KEYS_SQL + """
+, matched AS (
+  SELECT e.route_code, e.tier, h.route_code IS NOT NULL AS seen
+  FROM expected e LEFT JOIN hist h
+    ON h.route_code = e.route_code AND h.airline = e.airline AND h.travel_date = e.travel_date
+   AND h.scraped_date = e.scrape_date),
+extra AS (
+  SELECT h.route_code,
+         CASE WHEN h.days_before_travel <= 30 THEN 'daily' WHEN h.days_before_travel <= 60 THEN '3-day'
+              ELSE 'weekly' END AS tier, count(*) AS extra
+  FROM hist h WHERE NOT EXISTS (
+    SELECT 1 FROM expected e WHERE h.route_code = e.route_code AND h.airline = e.airline
+       AND h.travel_date = e.travel_date AND h.scraped_date = e.scrape_date)
+  GROUP BY ALL)
+SELECT m.route_code, m.tier, count(*) AS expected, count(*) FILTER (WHERE seen) AS observed,
+       CAST(count(*) FILTER (WHERE seen) AS DOUBLE) / count(*) AS coverage, coalesce(any_value(x.extra), 0) AS extra
+FROM matched m LEFT JOIN extra x USING (route_code, tier)
+GROUP BY m.route_code, m.tier
+"""
+
+COVERAGE_GAPS_SQL = _CONFIG_SQL + _SCHEDULE_SQL + ", " + _HISTORY_KEYS_SQL + """
+SELECT e.route_code, e.airline, e.scrape_date, e.travel_date, e.lead, e.tier
+FROM expected e ANTI JOIN hist h
+  ON h.route_code = e.route_code AND h.airline = e.airline AND h.travel_date = e.travel_date
+ AND h.scraped_date = e.scrape_date
+"""

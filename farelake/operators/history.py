@@ -61,15 +61,19 @@ def to_history_rows(df: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
             .select(*HISTORY_COLUMNS, *extra))
 
 
+def valid_landed(observations: DataFrame) -> DataFrame:
+    """Landed rows that pass the value checks, with their scrape day."""
+    landed = with_scrape_day(observations)
+    return landed.where(quarantine_reason(landed).isNull())
+
+
 def history_of(observations: DataFrame) -> DataFrame:
     """The history an empty store holds after appending `observations`.
 
     Because the first ingested row of a key wins and existing keys are never
     overwritten, appending in any split by ingest time yields these rows.
     """
-    landed = with_scrape_day(observations)
-    valid = landed.where(quarantine_reason(landed).isNull())
-    return to_history_rows(first_ingested(valid))
+    return to_history_rows(first_ingested(valid_landed(observations)))
 
 
 def append_report(observations: DataFrame, history: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ from farelake.operators import airports as ap
 from farelake.operators import cards
 from farelake.operators.config import route_config, route_targets
 from farelake.operators.dims import sized_broadcast
-from farelake.operators.history import history_of
+from farelake.operators import coverage as cov
+from farelake.operators.history import history_of, valid_landed
 from farelake.session import use_utc
 from farelake.sources.tables import Tables
 
@@ -31,6 +32,16 @@ class Inputs:
         """What an empty history holds after appending all landed observations."""
         return history_of(self.t.fare_observations)
 
+    @cached_property
+    def calendar_days(self) -> DataFrame:
+        """Every day from the history's first to its last scrape day.
+
+        Read from the valid landed rows: each of them leaves a history row on
+        its own scrape day, so their span is the history's, without the
+        deduplication the history itself needs.
+        """
+        return cov.scrape_days(valid_landed(self.t.fare_observations))
+
     @cached_property
     def airports(self) -> DataFrame:
         return ap.load_airports(self.t.airport_list)

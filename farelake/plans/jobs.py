@@ -246,17 +246,17 @@ def run_log_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return cov.route_schedule(inp.config, inp.history)
+    return cov.route_schedule(inp.config, inp.calendar_days)
 
 
 def expected_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return cov.expected_observations(cov.route_schedule(inp.config, inp.history), inp.config)
+    return cov.expected_observations(cov.route_schedule(inp.config, inp.calendar_days), inp.config)
 
 
 def coverage_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
-    return cov.coverage_by_tier(expected_observations(spark, data_dir), inp.history)
+    return cov.coverage_by_tier(inp.config, inp.history, inp.calendar_days)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

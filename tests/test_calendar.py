@@ -27,12 +27,12 @@ def test_md5_parity_matches_hashlib(spark, sf001):
 
 def test_schedule_and_coverage_laws(spark, sf001):
     inp = Inputs(spark, sf001)
-    sched = cov.route_schedule(inp.config, inp.history)
+    sched = cov.route_schedule(inp.config, inp.calendar_days)
     bad = sched.where(F.col("parity") != F.dayofyear("scrape_date") % 2)
     assert bad.count() == 0
     exp = cov.expected_observations(sched, inp.config)
     assert exp.where(F.datediff("travel_date", "scrape_date") != F.col("lead")).count() == 0
-    c = cov.coverage_by_tier(exp, inp.history)
+    c = cov.coverage_by_tier(inp.config, inp.history, inp.calendar_days)
     assert c.where("observed > expected or coverage < 0 or coverage > 1").count() == 0
     gaps = cov.coverage_gaps(exp, inp.history)
     total = c.agg(F.sum("expected"), F.sum("observed")).first()
