@@ -72,19 +72,29 @@ def co2_by_airline(history: DataFrame) -> DataFrame:
                     "samples")
 
 
-def _spikes(history: DataFrame, current_rows: DataFrame) -> DataFrame:
+def _spikes(history: DataFrame, current_filter: Column | None = None) -> DataFrame:
+    """Baseline and current row of every (route, airline) from one aggregation.
+
+    The current row is the earliest travel date, then the latest scrape, then the
+    larger id, among rows passing `current_filter`; it is a min over a struct
+    ordered that way (descending parts negated), so both halves combine
+    map-side and a busy pair costs no more than a quiet one.
+    """
     lo, hi = BASELINE_LEADS
-    base = (history.where(F.col("days_before_travel").between(lo, hi))
-            .groupBy("route_code", "airline")
-            .agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col("price_inr").cast("bigint")).alias("_s")))
-    w = Window.partitionBy("route_code", "airline").orderBy(
-        F.col("travel_date").asc(), F.col("scraped_at").desc(), F.col("obs_id").desc())
-    current = (current_rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-               .select("route_code", "airline", "travel_date", F.col("price_inr").alias("current_price")))
-    j = current.join(base, ["route_code", "airline"])
+    in_base = F.col("days_before_travel").between(lo, hi)
+    order = F.struct(F.col("travel_date").alias("t"), (-F.unix_micros("scraped_at")).alias("s"),
+                     (-F.col("obs_id")).alias("o"), F.col("price_inr").alias("p"))
+    current = order if current_filter is None else F.when(current_filter, order)
+    g = (history.groupBy("route_code", "airline")
+         .agg(F.count(F.when(in_base, 1)).alias("_n"),
+              F.sum(F.when(in_base, F.col("price_inr").cast("bigint"))).alias("_s"),
+              F.min(current).alias("_c"))
+         .where((F.col("_n") > 0) & F.col("_c").isNotNull())
+         .select("route_code", "airline", "_n", "_s", F.col("_c.t").alias("travel_date"),
+                 F.col("_c.p").alias("current_price")))
     # current > 1.4 x (sum / n)  <=>  10 * current * n > 14 * sum, in integers
     spike = F.col("current_price").cast("bigint") * F.col("_n") * 10 > F.col("_s") * SPIKE_FACTOR_TENTHS
-    return j.where(spike).select(
+    return g.where(spike).select(
         "route_code", "airline", "travel_date", "current_price",
         ratio_round("_s", "_n").cast("int").alias("hist_avg_price"),
         ratio_round("(current_price * _n - _s) * 100", "_s").alias("pct_above_avg"))
@@ -92,14 +102,14 @@ def _spikes(history: DataFrame, current_rows: DataFrame) -> DataFrame:
 
 def spike_alert(history: DataFrame) -> DataFrame:
     """Pairs whose price at the earliest recorded travel date is > 1.4 x the long-lead mean."""
-    return _spikes(history, history)
+    return _spikes(history)
 
 
 def spike_alert_upcoming(history: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     """As spike_alert, current rows limited to travel dates on or after `as_of`
     (default: the latest scrape day in the history)."""
     day = F.lit(as_of).cast("date") if as_of is not None else history.select(F.max("scraped_date")).scalar()
-    return _spikes(history, history.where(F.col("travel_date") >= day))
+    return _spikes(history, F.col("travel_date") >= day)
 
 
 def fare_calendar(latest: DataFrame) -> DataFrame:
