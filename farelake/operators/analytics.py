@@ -122,6 +122,34 @@ def fare_calendar(latest: DataFrame) -> DataFrame:
                     "carriers", "nonstop_min_price")
 
 
+def best_booking_lead(history: DataFrame) -> DataFrame:
+    """When to book: per (route, airline), the days before travel with the lowest average price.
+
+    Answers the price curve's question ("will it get cheaper?") with one row per
+    pair: the best lead and its average, how many observations back it, the
+    pair's overall average and the saving against it in percent. Equal averages
+    go to the larger lead (booking earlier). Two aggregations, both combined
+    map-side; the best lead is a min over (average, -lead), so no window sorts a
+    busy pair in one task.
+    """
+    per_lead = history.groupBy("route_code", "airline", "days_before_travel").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("price_inr").cast("bigint")).alias("s"))
+    best = F.struct((F.col("s") / F.col("n")).alias("a"), (-F.col("days_before_travel")).alias("l"),
+                    F.col("s").alias("s"), F.col("n").alias("n"))
+    g = per_lead.groupBy("route_code", "airline").agg(
+        F.min(best).alias("_b"), F.sum("n").alias("tn"), F.sum("s").alias("ts"),
+        F.count(F.lit(1)).alias("leads_observed"))
+    return g.select(
+        "route_code", "airline",
+        (-F.col("_b.l")).cast("int").alias("best_lead"),
+        ratio_round("_b.s", "_b.n").alias("best_avg_price"),
+        F.col("_b.n").alias("best_observations"),
+        ratio_round("ts", "tn").alias("avg_price"),
+        # (overall - best) / overall, as one exact fraction: (ts*bn - bs*tn) / (ts*bn)
+        ratio_round("(ts * _b.n - _b.s * tn) * 100", "ts * _b.n", 1, 5).alias("saving_pct"),
+        "leads_observed")
+
+
 def price_by_lead_tier(history: DataFrame) -> DataFrame:
     return (history.withColumn("tier", tier(F.col("days_before_travel")))
             .groupBy("route_code", "airline", "tier")
@@ -246,3 +274,18 @@ CHEAPEST_AIRLINE_SQL = HISTORY_SQL + """
 SELECT route_code, arg_min(airline, (a, airline)) AS cheapest_airline, min(a) AS avg_price, count(*) AS airlines
 FROM ra GROUP BY ALL
 """
+
+BEST_BOOKING_LEAD_SQL = HISTORY_SQL + """
+, per_lead AS (SELECT route_code, airline, days_before_travel AS lead, count(*) AS n, sum(price_inr) AS s
+               FROM history GROUP BY ALL),
+by_lead AS (SELECT *, row_number() OVER (PARTITION BY route_code, airline ORDER BY s / n, lead DESC) AS rn,
+                  sum(n) OVER (PARTITION BY route_code, airline) AS tn,
+                  sum(s) OVER (PARTITION BY route_code, airline) AS ts,
+                  count(*) OVER (PARTITION BY route_code, airline) AS leads_observed
+           FROM per_lead),
+best AS (SELECT *, (ts * n - s * tn) * 100 AS p, ts * n AS q FROM by_lead WHERE rn = 1)
+SELECT route_code, airline, CAST(lead AS INTEGER) AS best_lead, CAST(round(s / n) AS BIGINT) AS best_avg_price,
+       n AS best_observations, CAST(round(ts / tn) AS BIGINT) AS avg_price,
+       sign(p) * ((2 * abs(p) * 10 + abs(q)) // (2 * abs(q))) / 10.0 AS saving_pct, leads_observed
+FROM best
+"""

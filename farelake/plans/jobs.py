@@ -115,6 +115,10 @@ def price_by_lead_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.price_by_lead_tier(Inputs(spark, data_dir).history)
 
 
+def best_booking_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    return an.best_booking_lead(Inputs(spark, data_dir).history)
+
+
 def daily_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.daily_price_trend(Inputs(spark, data_dir).history)
 
