@@ -73,7 +73,7 @@ def test_totals_follow_the_partial_files(spark, sf001, scratch):
     obs = obs.where(F.col("scraped_at") < F.lit("2026-03-09").cast("timestamp"))
     store = HistoryStore(spark, scratch)
     store.append_observations(obs)
-    state = SummaryState(spark, scratch, dist)
+    state = SummaryState(spark, scratch, dist, totals_after_days=0)
     days = store.days()
     none = F.lit(None).cast("timestamp")
 
@@ -93,6 +93,21 @@ def test_totals_follow_the_partial_files(spark, sf001, scratch):
         sm.daily_partials(store.table.read_partitions([days[0]]).where(F.col("airline") == one)))
     state.publish(none)
     assert _same(state.read_summary(), sm.summary_from_partials(state.partials.read(), dist, none))
+    assert len(state.totals.versions()) == 5
+
+
+def test_incremental_with_totals_equals_full(spark, sf001, scratch):
+    obs, dist = _inputs(spark, sf001)
+    obs = obs.where(F.col("scraped_at") < F.lit("2026-03-09").cast("timestamp"))
+    store = HistoryStore(spark, scratch)
+    store.append_observations(obs)
+    state = SummaryState(spark, scratch, dist, totals_after_days=0)
+    none = F.lit(None).cast("timestamp")
+    state.catch_up(store, none)
+    once = state.read_summary()
+    state.refresh_days(store, store.days()[:2], none)
+    assert _same(once, sm.route_summary(history_of(obs), dist, none))
+    assert _same(state.read_summary(), once)
 
 
 def test_merge_keeps_sticky_columns_and_unmatched_routes(spark, sf001):
