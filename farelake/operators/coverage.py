@@ -70,11 +70,12 @@ def coverage_by_tier(config: DataFrame, history: DataFrame, days: DataFrame) ->
     """
     leads_in_tier = F.array(*[F.struct(F.lit(t).alias("tier"), F.size(F.filter(due_leads(), _in_tier(t))).alias("leads"))
                               for t in TIERS])
+    # at most two rows (one per parity), so broadcasting it needs no count
     per_parity = (days.groupBy(day_parity(F.col("scrape_date")).alias("parity"))
                   .agg(F.count(F.lit(1)).alias("days")))
-    routes = (config.select("route_code", md5_parity(F.col("route_code")).alias("parity"),
-                            F.array_distinct("airlines").alias("airlines"))
-              .join(sized_broadcast(per_parity), "parity"))
+    route_dim = sized_broadcast(config.select("route_code", md5_parity(F.col("route_code")).alias("parity"),
+                                              F.array_distinct("airlines").alias("airlines")))
+    routes = route_dim.join(F.broadcast(per_parity), "parity")
     expected = (routes.select("route_code", "days", F.size("airlines").alias("n_airlines"),
                               F.explode(leads_in_tier).alias("_t"))
                 .select("route_code", F.col("_t.tier").alias("tier"),
@@ -85,7 +86,7 @@ def coverage_by_tier(config: DataFrame, history: DataFrame, days: DataFrame) ->
                    & (day_parity(F.col("scraped_date")) == F.col("parity"))
                    & F.array_contains(due_leads(), lead))
     seen = (history.select("route_code", "airline", "scraped_date", "days_before_travel")
-            .join(sized_broadcast(routes.select("route_code", "parity", "airlines")), "route_code")
+            .join(route_dim, "route_code")
             .groupBy("route_code", tier(lead).alias("tier"))
             .agg(F.count(F.when(is_expected, 1)).alias("observed"),
                  F.count(F.when(~is_expected, 1)).alias("extra")))
