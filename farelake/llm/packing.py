@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -38,6 +40,11 @@ class ChunkIds(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
 
+    @staticmethod
+    def simple(word: str) -> bool:
+        """Words that the tokenizer gives to its model as they are, so that the model can be asked directly."""
+        return word.isalpha() and word.islower() and word == word.lower() and (word.isascii() or is_normalized("NFC", word))
+
     def learn(self, chunks: list[str]) -> None:
         for at in range(0, len(chunks), 4096):
             part = chunks[at:at + 4096]
@@ -51,19 +58,49 @@ class ChunkIds(dict):
                 last = cut
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        split = [_chunks(t) for t in texts]
+        split = [t.split() if not ODD_BLANKS.search(t) else _chunks(t) for t in texts]
         if len(self) > REMEMBERED:
             self.clear()
-        self.learn([c for c in set().union(*split) if c not in self])
+        new = {c: _plain(c) for c in set().union(*split) if c not in self}
+        unknown = [c for c in {*new.values(), ",", "."} if c not in self]
+        simple, model = self.simple, self.tokenizer.model
+        for word in unknown:
+            if simple(word):
+                spelled = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+                self[word] = array("I", [t.id for t in model.tokenize(spelled)]).tobytes()
+        self.learn([c for c in unknown if c not in self])
+        for chunk, plain in new.items():
+            if chunk != plain:
+                self[chunk] = self[plain] + (self[chunk[-1]] if len(chunk) > len(plain) else b"")
         for chunks in split:
             yield b"".join(map(self.__getitem__, chunks))
 
 
+#: The signs that stand for bytes in a byte-level vocabulary: printable bytes for themselves, the others
+#: in order from code point 256.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+#: Python counts these as white space, the tokenizer does not.
+ODD_BLANKS = re.compile("[\x1c-\x1f]")
+
+
 def _chunks(text: str) -> list[str]:
     """Chunks between blanks, tabs and line ends; other white space stays inside a chunk."""
     return [c for c in text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") if c]
 
 
+def _plain(chunk: str) -> str:
+    """The word of a chunk that is a word with a capital or a comma or full stop at its end.
+
+    The tokenizer lowers letters and always parts signs from letters, so the word's ids serve all forms.
+    """
+    word = chunk[:-1] if chunk[-1] in ",." else chunk
+    if not word.isalpha():
+        return chunk
+    return word[0].lower() + word[1:] if "A" <= word[0] <= "Z" else word
+
+
 _READY: dict[str, ChunkIds] = {}
 
 
