@@ -36,9 +36,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
     before = Window.orderBy("full", "source").rowsBetween(Window.unboundedPreceding, -1)
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("source_size").over(before), F.lit(0)) * most
     open_weight = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0))
-    levels = weighed.withColumn("full", full).withColumn("level", left / open_weight)
-    level = F.min(F.when(F.col("level") <= F.col("full"), F.struct("full", "level"))).over(everything)["level"]
-    return levels.withColumn("level", level).select(
+    levels = weighed.withColumn("full", full).withColumn("open", -open_weight).withColumn("level", -left / F.col("open"))
+    first = F.min(F.when(F.col("level") <= F.col("full"), F.struct("full", "open", "level"))).over(everything)
+    return levels.withColumn("level", first["level"]).select(
         "source", "source_size",
         F.when(F.col("full") <= F.col("level"), F.col("source_size") * F.lit(float(most)))
         .otherwise(F.col("level") * F.col("weight")).alias("target"))
@@ -97,7 +97,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
     targets = written(source_targets(sources, weights, most).withColumnRenamed("source", "of")
                       .join(sources.select(F.col("source").alias("s"), "documents"), F.col("of").eqNullSafe(F.col("s")))
                       .drop("s"), "mixing-targets")
-    ratio = F.col("target") / F.col("source_size")
+    ratio = F.try_divide("target", F.col("source_size").cast("double"))
     copies = F.coalesce(F.floor(ratio), F.lit(0)).cast("long")
     mass = F.coalesce(F.round((ratio - F.floor(ratio)) * F.col("size") * GRAIN), F.lit(0)).cast("long")
     draw = F.xxhash64("doc_id", "text_key", "size")

@@ -31,7 +31,7 @@ class Features(dict):
         self.restorer, self.kept = restorer, kept
 
     def name(self, words: list[str]) -> tuple:
-        names = [n for w in words for n in ((w, w[:STEM] + "*") if len(w) > STEM else (w,))]
+        names = [n for w in words if len(w) > 1 for n in ((w, w[:STEM] + "*") if len(w) > STEM else (w,))]
         return tuple(names) if self.kept is None else tuple(self.kept[n] for n in names if n in self.kept)
 
     def __missing__(self, chunk: str) -> tuple:
