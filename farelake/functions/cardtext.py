@@ -74,10 +74,10 @@ def price_inr(text: Column) -> Column:
 
 
 def duration_minutes(text: Column) -> Column:
-    """H*60+M from the first 'H hr [M min]'; null when there is no hour part."""
-    hours = first_match(text, DURATION_PARTS, 1).try_cast("int")
-    mins = F.coalesce(first_match(text, DURATION_PARTS, 2).try_cast("int"), F.lit(0))
-    return hours * 60 + mins
+    """H*60+M from the first 'H hr [M min]'; null without an hour part or beyond an int."""
+    hours = first_match(text, DURATION_PARTS, 1).try_cast("decimal(20,0)")
+    mins = F.coalesce(first_match(text, DURATION_PARTS, 2).try_cast("decimal(20,0)"), F.lit(0))
+    return (hours * 60 + mins).try_cast("int")
 
 
 def stops(text: Column) -> Column:
@@ -109,13 +109,13 @@ def co2_vs_avg(text: Column) -> Column:
     number = first_match(text, VS_AVERAGE, 1)
     cleaned = F.regexp_replace(F.translate(number, MINUS_SIGN, "-"), r"(?U)\s", "")
     return (F.when(whole.isNull(), F.lit(None))
-            .when(number.isNull(), F.lit(0))
-            .otherwise(cleaned)
-            .try_cast("decimal(5,1)"))
+            .when(number.isNull(), F.lit(0).cast("decimal(5,1)"))
+            .otherwise(cleaned.try_cast("decimal(5,1)")))
 
 
 def trip_type(text: Column) -> Column:
-    return F.when(has(text, ROUND_TRIP), F.lit("round_trip")).when(has(text, ONE_WAY), F.lit("one_way"))
+    """'one_way' or null; the screen rejects round trips."""
+    return F.when(has(text, ONE_WAY), F.lit("one_way"))
 
 
 def duration_text(text: Column) -> Column:

@@ -11,23 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A containment chain of a few hundred tests still compiles; beyond that the
-# carrier list is no longer configuration and this approach is refused.
-MAX_CARRIERS = 500
-
 
 def carrier_names(carriers: DataFrame) -> list[str]:
-    """Carrier names ordered by priority, checked to be a bounded list."""
-    rows = (carriers.where(F.col("carrier").isNotNull())
-            .select("priority", "carrier").orderBy("priority", "carrier")
-            .limit(MAX_CARRIERS + 1).collect())
-    if len(rows) > MAX_CARRIERS:
-        raise ValueError(f"carrier list exceeds {MAX_CARRIERS} names")
-    names: list[str] = []
-    for row in rows:
-        if row.carrier not in names:
-            names.append(row.carrier)
-    return names
+    """Distinct carrier names ordered by priority."""
+    rows = (carriers.where(F.col("carrier").isNotNull()).groupBy("carrier").agg(F.min("priority").alias("priority"))
+            .orderBy("priority", "carrier").collect())
+    return [row.carrier for row in rows]
 
 
 def canonical_carrier(text: Column, names: list[str]) -> Column:

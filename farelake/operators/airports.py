@@ -41,28 +41,32 @@ def resolve_airports(upload: DataFrame) -> DataFrame:
 
 
 def _ranked(upload: DataFrame) -> DataFrame:
-    resolved = resolve_airports(upload)
-    usable = resolved.code.isNotNull() & resolved.city.isNotNull()
+    """Rows with a code and a city, numbered per code by city."""
     w = Window.partitionBy("code").orderBy(F.col("city").asc(), F.col("lat"), F.col("lon"))
-    return (resolved.withColumn("_usable", usable)
-            .withColumn("_rn", F.when(F.col("_usable"), F.row_number().over(w))))
+    usable = resolve_airports(upload).where("code is not null and city is not null")
+    return usable.withColumn("_rn", F.row_number().over(w))
 
 
 def load_airports(upload: DataFrame) -> DataFrame:
-    """One row per airport code; the row with the smallest city wins."""
-    ranked = _ranked(upload)
-    return (ranked.where(F.col("_usable") & (F.col("_rn") == 1))
-            .select(F.col("code").alias("iata"), "city", "lat", "lon"))
+    """One row per airport code; the usable row with the smallest city wins."""
+    return _ranked(upload).where("_rn = 1").select(F.col("code").alias("iata"), "city", "lat", "lon")
 
 
 def airport_quarantine(upload: DataFrame) -> DataFrame:
     """Upload rows the load rejects (no code, no city) or overrides (duplicate code)."""
-    ranked = _ranked(upload)
-    reason = (F.when(F.col("code").isNull(), F.lit("no_code"))
-              .when(F.col("city").isNull(), F.lit("no_city"))
-              .when(F.col("_rn") > 1, F.lit("duplicate_code")))
-    return (ranked.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("code", "city", "reason"))
+    rows = resolve_airports(upload)
+    reason = F.when(rows.code.isNull(), F.lit("no_code")).when(rows.city.isNull(), F.lit("no_city"))
+    rejected = rows.withColumn("reason", reason).where("reason is not null")
+    overridden = _ranked(upload).where("_rn > 1").withColumn("reason", F.lit("duplicate_code"))
+    return rejected.select("code", "city", "reason").unionByName(overridden.select("code", "city", "reason"))
+
+
+def expanded_distances(published: DataFrame, listed: DataFrame) -> DataFrame:
+    """The published distances, unchanged, and the listed routes that they lack, marked `added`."""
+    columns = ["route_code", "from_iata", "to_iata", "distance_km"]
+    new = listed.select(*columns).join(published.select("route_code"), "route_code", "left_anti")
+    return (published.select(*columns, F.lit(False).alias("added"))
+            .unionByName(new.select(*columns[:3], F.col("distance_km").cast("decimal(8,1)").alias("distance_km"), F.lit(True).alias("added"))))
 
 
 def route_distances(airports: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def check_violations(observations: DataFrame) -> DataFrame:
         ("price_positive", o.price_inr <= 0),
         ("duration_positive", o.duration_minutes <= 0),
         ("stops_nonnegative", o.stops < 0),
-        ("layover_code", o.layover_airport.isNotNull() & ~o.layover_airport.rlike("^[A-Z]{3}$")),
+        ("layover_code", o.layover_airport.isNotNull() & ~o.layover_airport.rlike(r"\A[A-Z]{3}\z")),
         ("route_code_form", ~F.equal_null(o.route_code, F.concat(o.from_iata, F.lit("-"), o.to_iata))),
     ]
     return _rules(o, "obs_id", rules).distinct()

@@ -19,13 +19,6 @@ from farelake.plans.summary_state import SummaryState
 
 MAX_ERROR_CHARS = 500
 
-RUN_LOG_SCHEMA = T.StructType([
-    T.StructField("run_at", T.TimestampType()), T.StructField("rows_written", T.IntegerType()),
-    T.StructField("routes_scraped", T.IntegerType()), T.StructField("duration_sec", T.DecimalType(8, 2)),
-    T.StructField("status", T.StringType()), T.StructField("error_msg", T.StringType()),
-    T.StructField("run_date", T.DateType()),
-])
-
 BATCH_COLUMNS = ["page_id", "route_code", "from_iata", "to_iata", "from_city", "to_city", "airline",
                  "travel_date", "scraped_at", "scraped_date", "days_before_travel", "price_inr",
                  "departure_time", "arrival_time", "duration_minutes", "stops", "layover_airport",
@@ -68,45 +61,58 @@ class DailyRun:
 
 def run_daily(spark: SparkSession, inp: Inputs, store: HistoryStore, state: SummaryState,
               run_folder: str, run_time: Column | None = None) -> DailyRun:
-    """Run the daily batch against `store`; returns the appended rows and the log row."""
+    """Run the daily batch against `store`; returns the appended rows and the log row.
+
+    The run log lies beside the history and gets a row for every run. A run that breaks off is logged as
+    failed with its error, which is then raised again.
+    """
     started = time.time()
     run_at = spark.sql("SELECT current_timestamp() AS t").first().t
-    runs = PartitionedTable(spark, f"{run_folder}/run_log", "run_date")
-    staged_path = f"{run_folder}/appended"
-    configured = inp.config.select("route_code")
-    daily = inp.searches("daily").join(configured, "route_code", "left_semi")
-    status, error, written = "ok", None, 0
-    if inp.config.limit(1).count() == 0:
-        status, error, routes = "failed", "no route is configured", 0
-        appended = spark.createDataFrame([], staged_schema(spark, inp))
-        written = 0
-    else:
-        counts = daily.agg(F.count_distinct("route_code").alias("routes"),
-                           F.count(F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), 1))
-                           .alias("failed")).first()
-        routes = int(counts.routes)
-        if counts.failed:
-            status, error = "partial", f"{counts.failed} searches timed out or were refused"
-        # screened once, used for both the rejected-card quarantine and the candidates
-        screened = screened_blocks(inp).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _quarantine_cards(screened, f"{run_folder}/rejected_cards")
-            cand = snapshot_candidates(inp, screened)
-            result = store.append_rows(cand, [F.col("scraped_at").asc(), F.col("page_id").asc()],
-                                       stage_path=staged_path, extra=("page_id",))
-        finally:
-            screened.unpersist()
-        written = result.written
-        appended = result.staged.select(*BATCH_COLUMNS)
-        state.refresh_days(store, result.days, run_time)
-    duration = round(time.time() - started, 2)
-    log = spark.createDataFrame(
-        [(run_at, int(written), int(routes), duration, status, (error or None) and error[:MAX_ERROR_CHARS])],
-        "run_at timestamp, rows_written int, routes_scraped int, duration_sec double, status string, error_msg string",
-    ).withColumn("duration_sec", F.col("duration_sec").cast("decimal(8,2)")) \
-     .withColumn("run_date", F.to_date("run_at"))
-    runs.append(log)
-    return DailyRun(appended=appended, log_row=runs.read().select(*[f.name for f in RUN_LOG_SCHEMA.fields][:6]))
+    runs = PartitionedTable(spark, f"{store.root}/run_log", "run_date")
+    outcome = {"status": "failed", "error": None, "routes": 0, "written": 0}
+
+    def log() -> DataFrame:
+        error = outcome["error"] and outcome["error"][:MAX_ERROR_CHARS]
+        row = (run_at, outcome["written"], outcome["routes"], round(time.time() - started, 2), outcome["status"], error)
+        rows = spark.createDataFrame([row], "run_at timestamp, rows_written int, routes_scraped int, "
+                                            "duration_sec double, status string, error_msg string")
+        rows = rows.withColumn("duration_sec", F.col("duration_sec").cast("decimal(8,2)"))
+        runs.append(rows.withColumn("run_date", F.to_date("run_at")))
+        return rows
+
+    try:
+        appended = _run_batch(spark, inp, store, state, run_folder, run_time, outcome)
+    except Exception as error:
+        outcome |= {"status": "failed", "error": str(error) or type(error).__name__}
+        log()
+        raise
+    return DailyRun(appended=appended, log_row=log())
+
+
+def _run_batch(spark: SparkSession, inp: Inputs, store: HistoryStore, state: SummaryState, run_folder: str,
+               run_time: Column | None, outcome: dict) -> DataFrame:
+    """The batch itself; fills `outcome` and returns the appended rows."""
+    if inp.config.isEmpty():
+        outcome |= {"error": "no route is configured"}
+        return spark.createDataFrame([], staged_schema(spark, inp))
+    refused = F.col("http_status").isNull() | (F.col("http_status") != 200)
+    counts = (inp.searches("daily").join(inp.config.select("route_code"), "route_code", "left_semi")
+              .agg(F.count_distinct("route_code").alias("routes"), F.count(F.when(refused, 1)).alias("failed")).first())
+    outcome["routes"] = int(counts.routes)
+    # screened once, used for both the rejected-card quarantine and the candidates
+    screened = screened_blocks(inp).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _quarantine_cards(screened, f"{run_folder}/rejected_cards")
+        result = store.append_rows(snapshot_candidates(inp, screened), [F.col("scraped_at").asc(), F.col("page_id").asc()],
+                                   stage_path=f"{run_folder}/appended", extra=("page_id",))
+    finally:
+        screened.unpersist()
+    outcome["written"] = int(result.written)
+    state.refresh_days(store, result.days, run_time)
+    outcome["status"] = "partial" if counts.failed else "ok"
+    if counts.failed:
+        outcome["error"] = f"{counts.failed} searches timed out or were refused"
+    return result.staged.select(*BATCH_COLUMNS)
 
 
 def staged_schema(spark: SparkSession, inp: Inputs) -> T.StructType:

@@ -18,7 +18,7 @@ from farelake.operators import coverage as cov
 from farelake.operators import discovery as disc
 from farelake.operators import quality as dq
 from farelake.operators import summary as sm
-from farelake.operators import views
+from farelake.operators import trips, views
 from farelake.operators.history import HISTORY_COLUMNS, append_report
 from farelake.plans.context import Inputs
 from farelake.plans.daily import run_daily
@@ -27,7 +27,7 @@ from farelake.plans.history_store import HistoryStore
 from farelake.plans.store import VersionedTable
 from farelake.plans.summary_state import SummaryState
 from farelake.session import new_run_folder
-from farelake.sources.html_blocks import html_blocks, fallback_blocks
+from farelake.sources.html_blocks import card_like, fallback_blocks, html_blocks
 
 
 # --- airports and routes ---------------------------------------------------------
@@ -220,6 +220,28 @@ def card_blocks_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return fallback_blocks(inp.t.pages, inp.carrier_list)
 
 
+def result_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed flight cards of raw result pages, from card elements or else from card-like text.
+
+    The blocks are written once; rejected ones go to a quarantine table with the reason.
+    """
+    inp = Inputs(spark, data_dir)
+    folder = new_run_folder(spark, "result_page_cards")
+    pages = inp.t.result_pages
+
+    def parsed(blocks: DataFrame, rule: str) -> DataFrame:
+        blocks.write.parquet(f"{folder}/blocks/{rule}")
+        kept = cards.dedup_blocks(spark.read.parquet(f"{folder}/blocks/{rule}"))
+        fields = cards.with_card_fields(kept, inp.carrier_list)
+        fields.where("reason is not null").select("page_id", "ordinal", "reason").write.parquet(f"{folder}/rejected/{rule}")
+        return (cards.parse_screened(fields, keep=("ordinal",)).withColumn("rule", F.lit(rule))
+                .select("page_id", "ordinal", "rule", *cards.PARSED_COLUMNS[2:]))
+
+    found = parsed(html_blocks(pages), "elements")
+    others = parsed(card_like(pages.join(found.select("page_id").distinct(), "page_id", "left_anti")), "fallback")
+    return found.unionByName(others)
+
+
 def best_card(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     pages = inp.searches("daily", ok_only=True).select("page_id", "route_code")
@@ -246,6 +268,32 @@ def run_log_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily(spark, data_dir).log_row
 
 
+# --- trips and new airports --------------------------------------------------------
+
+def cheapest_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest return trip for each route and outbound day."""
+    return trips.cheapest_round_trip(latest_prices(spark, data_dir))
+
+
+def airport_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published route distances with those of newly listed airports added.
+
+    Airports that are already in the airports table stay as they are.
+    """
+    inp = Inputs(spark, data_dir)
+    folder = new_run_folder(spark, "airport_expansion")
+    published = inp.t.route_summary_prev
+    ends = [published.select(F.col(f"{e}_iata").alias("iata"), F.col(f"{e}_city").alias("city")) for e in ("from", "to")]
+    known = ends[0].unionByName(ends[1]).where("iata is not null").groupBy("iata").agg(F.min("city").alias("city"))
+    airports = VersionedTable(spark, f"{folder}/airports")
+    airports.publish(known)
+    new = inp.airports.select("iata", "city").join(known, "iata", "left_anti")
+    airports.publish(airports.read().unionByName(new))
+    distances = VersionedTable(spark, f"{folder}/distances")
+    distances.publish(ap.expanded_distances(published, ap.route_distances(inp.airports)))
+    return distances.read()
+
+
 # --- sampling calendar and coverage ------------------------------------------------
 
 def route_schedule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,40 +40,6 @@ class FileSystem:
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p) if s.isDirectory())
 
-    def data_files(self, path: str) -> list[str]:
-        """Full paths of the data files below `path` (hidden and marker files skipped)."""
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return []
-        root = self._fs.makeQualified(p).toUri().getPath().rstrip("/")
-        found, it = [], self._fs.listFiles(p, True)
-        while it.hasNext():
-            name = it.next().getPath()
-            below = name.toUri().getPath()[len(root):]
-            if not any(part.startswith(("_", ".")) for part in below.split("/") if part):
-                found.append(name.toString())
-        return sorted(found)
-
-    def write_text(self, path: str, text: str) -> None:
-        out = self._fs.create(self._Path(path), True)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-
-    def read_text(self, path: str) -> str | None:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return None
-        stream = self._fs.open(p)
-        try:
-            size = self._fs.getFileStatus(p).getLen()
-            buf = bytearray(size)
-            stream.readFully(0, buf)
-            return bytes(buf).decode("utf-8")
-        finally:
-            stream.close()
-
 
 class PartitionedTable:
     """Append-only parquet table partitioned by one date column."""
@@ -117,16 +83,6 @@ class PartitionedTable:
             reader = reader.schema(self.schema)
         return reader.parquet(*[f"{self.path}/{self.partition_col}={v}" for v in wanted])
 
-    def data_files(self) -> list[str]:
-        return self._fs.data_files(self.path)
-
-    def read_files(self, files: list[str]) -> DataFrame:
-        """The rows of exactly these data files, with the partition column from their folders."""
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(*files)
-
     def _writer(self, df: DataFrame, observation: Observation | None = None, metrics: tuple[Column, ...] = ()):
         if self.schema is None:
             self.schema = df.schema
@@ -172,13 +128,6 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(p)
 
-    def read_note(self, version_path: str, name: str) -> str | None:
-        return self._fs.read_text(f"{version_path}/{name}")
-
-    def write_note(self, version_path: str, name: str, text: str) -> None:
-        """A small text file beside a committed version's data (e.g. what it was built from)."""
-        self._fs.write_text(f"{version_path}/{name}", text)
-
     def publish(self, df: DataFrame) -> str:
         """Write `df` as the next version; it becomes current once committed."""
         names = [d for d in self._fs.child_dirs(self.path) if d.startswith(self.PREFIX)]

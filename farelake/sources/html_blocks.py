@@ -1,15 +1,12 @@
 """Candidate card blocks from raw result-page HTML.
 
-Pages are parsed inside `mapInPandas` with the standard library's HTML parser,
-one Arrow batch of pages at a time, so pages spread over all executors and no
-page crosses the driver. Two extraction rules:
-
-* primary: the visible text of every `li`, `[role=listitem]`, `article` and
-  `div[data-iata]` element, per selector in that priority, numbered in
-  document order (the same blocks the landed `card_blocks` table holds);
-* fallback, for pages whose primary blocks give no parsed card: the outermost
-  elements whose text looks like exactly one card (30..800 characters, a
-  rupee price, at least two clock times and an hour duration).
+Pages are read inside `mapInPandas` with the standard library's HTML parser, one Arrow batch of pages at a
+time. Two extraction rules:
+
+* elements: the visible text of every `li`, `[role=listitem]`, `article` and `div[data-iata]` element, by
+  selector in that priority, numbered within the page in that order;
+* fallback, for pages whose elements give no parsed card: the outermost elements, from `body` inwards,
+  whose text holds exactly one flight card: one price, two clock times and an hour duration.
 """
 
 from __future__ import annotations
@@ -19,158 +16,131 @@ import sys
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-from pyspark import cloudpickle
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators import cards
 
-SELECTOR_ORDER = ("li", "[role=listitem]", "article", "div[data-iata]")
+SELECTORS = {
+    "li": lambda tag, attrs: tag == "li",
+    "[role=listitem]": lambda tag, attrs: attrs.get("role") == "listitem",
+    "article": lambda tag, attrs: tag == "article",
+    "div[data-iata]": lambda tag, attrs: tag == "div" and "data-iata" in attrs,
+}
 HIDDEN = {"script", "style", "template", "noscript", "head", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCK = {"address", "article", "aside", "blockquote", "br", "dd", "div", "dl", "dt", "fieldset", "figcaption",
          "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "nav",
          "ol", "p", "pre", "section", "table", "tr", "ul"}
+#: Elements whose end tag may be left out: which start tags end them, and the elements they end within.
+_LISTS, _TABLES = {"ul", "ol", "menu"}, {"table"}
+IMPLIED_ENDS = {"li": ({"li"}, _LISTS), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+                "tr": ({"tr", "tbody"}, _TABLES), "td": ({"td", "th", "tr", "tbody"}, _TABLES),
+                "th": ({"td", "th", "tr", "tbody"}, _TABLES), "option": ({"option", "optgroup"}, {"select"}),
+                "p": (BLOCK - {"br"}, BLOCK - {"p", "br"})}
 
-# the fallback's notion of "one card": length bounds and required content
-FALLBACK_MIN_CHARS, FALLBACK_MAX_CHARS = 30, 800
-FALLBACK_PREFIX_CHARS = 100
-_PRICE = re.compile(r"₹[\d,]+")
-_TIME = re.compile(r"\b\d{1,2}:\d{2}\s?[AP]M\b")
-_HOURS = re.compile(r"\d+\s?hr")
+PRICE = re.compile(r"₹\s?[\d,]+")
+TIME = re.compile(r"\b\d{1,2}:\d{2}\s?[AP]M\b")
+HOURS = re.compile(r"\d+\s?hr")
 
 BLOCK_SCHEMA = "page_id long, rule string, selector string, ordinal int, text string"
 
 
-class _Node:
-    __slots__ = ("tag", "attrs", "parts", "children", "parent")
-
-    def __init__(self, tag, attrs, parent):
-        self.tag, self.attrs, self.parent = tag, attrs, parent
-        self.parts: list = []  # text pieces and child nodes in order
-        self.children: list = []
-
+class _Page(HTMLParser):
+    """The visible text of a page as one list of pieces; each element is a span of that list."""
 
-class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = _Node("#root", {}, None)
-        self.cur = self.root
-        self.order: list[_Node] = []
+        self.pieces: list[str] = []
+        self.elements: list[list] = []  # [tag, attributes, first piece, end], in document order
+        self.open: list[int] = []
+        self.hidden = 0
 
     def handle_starttag(self, tag, attrs):
-        node = _Node(tag, dict(attrs), self.cur)
-        self.cur.parts.append(node)
-        self.cur.children.append(node)
-        self.order.append(node)
-        if tag not in VOID:
-            self.cur = node
+        for at in range(len(self.open) - 1, -1, -1):
+            inner = self.elements[self.open[at]][0]
+            ended_by, within = IMPLIED_ENDS.get(inner, ((), ()))
+            if tag in ended_by:
+                self._close(at)
+                break
+            if inner in BLOCK or inner in within:
+                break
+        if tag in BLOCK:
+            self.pieces.append("\n")
+        self.elements.append([tag, dict(attrs), len(self.pieces), None])
+        self.open.append(len(self.elements) - 1)
+        self.hidden += tag in HIDDEN
+        if tag in VOID:
+            self._close(len(self.open) - 1)
 
     def handle_startendtag(self, tag, attrs):
-        node = _Node(tag, dict(attrs), self.cur)
-        self.cur.parts.append(node)
-        self.cur.children.append(node)
-        self.order.append(node)
+        self.handle_starttag(tag, attrs)  # in HTML the slash means nothing
 
     def handle_endtag(self, tag):
-        n = self.cur
-        while n is not None and n.tag != tag:
-            n = n.parent
-        if n is not None and n.parent is not None:
-            self.cur = n.parent
+        for at in range(len(self.open) - 1, -1, -1):
+            if self.elements[self.open[at]][0] == tag:
+                self._close(at)
+                break
+
+    def _close(self, at: int) -> None:
+        """Ends the element at place `at` of the open ones and all within it."""
+        for i in reversed(self.open[at:]):
+            element = self.elements[i]
+            element[3] = len(self.pieces)
+            self.hidden -= element[0] in HIDDEN
+            if element[0] in BLOCK:
+                self.pieces.append("\n")
+        del self.open[at:]
 
     def handle_data(self, data):
-        self.cur.parts.append(data)
-
-
-def _text(node: _Node) -> str:
-    """Visible text with line breaks at block boundaries, like innerText."""
-    out: list[str] = []
-
-    def walk(n: _Node):
-        if n.tag in HIDDEN:
-            return
-        if n.tag in BLOCK:
-            out.append("\n")
-        for p in n.parts:
-            if isinstance(p, str):
-                out.append(p)
-            else:
-                walk(p)
-        if n.tag in BLOCK:
-            out.append("\n")
-
-    walk(node)
-    lines = [" ".join(line.split()) for line in "".join(out).split("\n")]
-    return "\n".join(line for line in lines if line)
-
-
-def _matches(node: _Node, selector: str) -> bool:
-    if selector == "li":
-        return node.tag == "li"
-    if selector == "[role=listitem]":
-        return node.attrs.get("role") == "listitem"
-    if selector == "article":
-        return node.tag == "article"
-    if selector == "div[data-iata]":
-        return node.tag == "div" and "data-iata" in node.attrs
-    return False
-
-
-def _looks_like_card(text: str) -> bool:
-    return (FALLBACK_MIN_CHARS <= len(text) <= FALLBACK_MAX_CHARS and _PRICE.search(text) is not None
-            and len(_TIME.findall(text)) >= 2 and _HOURS.search(text) is not None)
-
-
-def extract_blocks(page_id: int, html: str | None) -> list[tuple]:
-    """(page_id, rule, selector, ordinal, text) rows of one page."""
-    if not html:
-        return []
-    builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:  # malformed markup: keep what was parsed so far
-        pass
-    rows: list[tuple] = []
-    texts: dict[int, str] = {}
-
-    def text_of(n):
-        k = id(n)
-        if k not in texts:
-            texts[k] = _text(n)
-        return texts[k]
-
-    for selector in SELECTOR_ORDER:
-        ordinal = 0
-        for node in builder.order:
-            if _matches(node, selector):
-                rows.append((page_id, "primary", selector, ordinal, text_of(node)))
-                ordinal += 1
-    # fallback: outermost elements that look like one card
-    ordinal = 0
-    stack = [c for c in reversed(builder.root.children)]
-    while stack:
-        node = stack.pop()
-        if node.tag in HIDDEN:
-            continue
-        t = text_of(node)
-        if _looks_like_card(t):
-            rows.append((page_id, "fallback", node.tag, ordinal, t))
-            ordinal += 1
-            continue
-        stack.extend(reversed(node.children))
-    return rows
-
-
-def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["page_id", "rule", "selector", "ordinal", "text"]
-    for batch in batches:
-        rows: list[tuple] = []
-        for pid, html in zip(batch["page_id"], batch["html"]):
-            rows.extend(extract_blocks(int(pid), html))
-        yield pd.DataFrame(rows, columns=cols).astype({"page_id": "int64", "ordinal": "int32"})
+        if not self.hidden:
+            self.pieces.append(re.sub(r"\s+", " ", data))
+
+    def text(self, element: list) -> str:
+        lines = "".join(self.pieces[element[2]:element[3]]).split("\n")
+        return "\n".join(line for line in (" ".join(x.split()) for x in lines) if line)
+
+
+def _one_card(text: str) -> bool:
+    return len(PRICE.findall(text)) == 1 and len(TIME.findall(text)) == 2 and HOURS.search(text) is not None
+
+
+def read_page(html: str | None) -> _Page:
+    page = _Page()
+    page.feed(html or "")
+    page.close()
+    page._close(0)
+    return page
+
+
+def element_blocks(page: _Page) -> list[tuple]:
+    """(selector, ordinal, text) of the elements that hold cards on most pages."""
+    found = [(s, page.text(e)) for s, fits in SELECTORS.items() for e in page.elements if fits(e[0], e[1])]
+    return [(s, i, text) for i, (s, text) in enumerate(found)]
+
+
+def card_like_blocks(page: _Page) -> list[tuple]:
+    """(tag, ordinal, text) of the outermost elements that hold exactly one card."""
+    found, done = [], -1
+    for tag, attrs, first, end in page.elements:
+        if first >= done and tag != "html" and tag not in HIDDEN and any("₹" in p for p in page.pieces[first:end]):
+            text = page.text([tag, attrs, first, end])
+            if _one_card(text):
+                found.append((tag, len(found), text))
+                done = end
+    return found
+
+
+def _extract(rule: str, blocks):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(int(page_id), rule, *b) for page_id, html in zip(batch["page_id"], batch["html"])
+                    for b in blocks(read_page(html))]
+            table = pd.DataFrame(rows, columns=["page_id", "rule", "selector", "ordinal", "text"])
+            yield table.astype({"page_id": "int64", "ordinal": "int32"})
+    return run
 
 
 # The parser is shipped to Python workers by value, so executors need only the
@@ -178,29 +148,25 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def extracted(pages: DataFrame) -> DataFrame:
-    """All primary and fallback blocks of the pages (page_id, html)."""
-    return pages.select("page_id", "html").mapInPandas(_extract, BLOCK_SCHEMA)
+def _blocks(pages: DataFrame, rule: str, blocks) -> DataFrame:
+    found = pages.where("page_id is not null").select("page_id", "html").mapInPandas(_extract(rule, blocks), BLOCK_SCHEMA)
+    return found.select(F.xxhash64("page_id", "rule", "selector", "ordinal").alias("block_id"),
+                        "page_id", "selector", "ordinal", "text")
 
 
-def _with_block_id(df: DataFrame) -> DataFrame:
-    return df.withColumn("block_id", F.xxhash64("page_id", "rule", "selector", "ordinal"))
+def html_blocks(pages: DataFrame) -> DataFrame:
+    """Element blocks of the pages: block_id, page_id, selector, ordinal, text."""
+    return _blocks(pages, "elements", element_blocks)
 
 
-def html_blocks(pages: DataFrame) -> DataFrame:
-    """Primary candidate blocks: block_id, page_id, selector, ordinal, text."""
-    prim = extracted(pages).where(F.col("rule") == "primary")
-    return _with_block_id(prim).select("block_id", "page_id", "selector", "ordinal", "text")
+def card_like(pages: DataFrame) -> DataFrame:
+    """Fallback blocks of all given pages; of equal whole texts on a page the first stays."""
+    found = _blocks(pages, "fallback", card_like_blocks)
+    first = found.groupBy("page_id", "text").agg(F.min(F.struct("ordinal", "block_id", "selector")).alias("b"))
+    return first.select("b.block_id", "page_id", "b.selector", "b.ordinal", "text")
 
 
 def fallback_blocks(pages: DataFrame, carrier_list: list[str]) -> DataFrame:
-    """Fallback blocks of the pages whose primary blocks give no parsed card,
-    one per (page, 100-character prefix)."""
-    ex = _with_block_id(extracted(pages)).persist()
-    prim = ex.where(F.col("rule") == "primary").select("block_id", "page_id", "selector", "ordinal", "text")
-    with_cards = cards.parse(cards.dedup_blocks(prim), carrier_list).select("page_id").distinct()
-    fb = ex.where(F.col("rule") == "fallback").join(with_cards, "page_id", "left_anti")
-    first = (fb.groupBy("page_id", F.substring("text", 1, FALLBACK_PREFIX_CHARS).alias("_p"))
-             .agg(F.min(F.struct("ordinal", "block_id", "selector", "text")).alias("_b")))
-    return first.select(F.col("_b.block_id").alias("block_id"), "page_id", F.col("_b.selector").alias("selector"),
-                        F.col("_b.ordinal").alias("ordinal"), F.col("_b.text").alias("text"))
+    """Fallback blocks of the pages whose element blocks give no parsed card."""
+    with_cards = cards.parse(cards.dedup_blocks(html_blocks(pages)), carrier_list).select("page_id").distinct()
+    return card_like(pages.join(with_cards, "page_id", "left_anti"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "airport_list", "carriers", "route_carriers", "route_summary_prev",
-    "searches", "card_blocks", "fare_observations", "scrape_runs", "pages",
+    "searches", "card_blocks", "fare_observations", "scrape_runs", "pages", "result_pages",
 )
 
 

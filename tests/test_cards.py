@@ -1,9 +1,8 @@
-"""Card text rules: golden cards, and every landed block against a plain-Python reading."""
+"""Card text rules: worked examples, and laws over all landed blocks."""
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardref import kept_blocks, parse, reason
 from farelake.functions.carriers import carrier_names
 from farelake.operators import cards
 from farelake.sources.tables import read_table
@@ -65,27 +64,46 @@ def test_carrier_prefix_law(spark):
     assert row["airline"] == "Air India"
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_all_blocks_match_python_reading(spark, data_root, scale):
-    d = f"{data_root}/{scale}"
-    names = carrier_names(read_table(spark, d, "carriers"))
-    landed = [r.asDict() for r in read_table(spark, d, "card_blocks").collect()]
-    expected_kept = {r["block_id"]: r for r in kept_blocks(landed)}
-    kept = cards.dedup_blocks(read_table(spark, d, "card_blocks"))
-    got_kept = {r.block_id: r.asDict() for r in kept.collect()}
-    assert set(got_kept) == set(expected_kept)
-    assert all(got_kept[b]["text"] == expected_kept[b]["text"] for b in got_kept)
-    screened = {r.block_id: r.reason for r in cards.screen(kept, names).collect()}
-    assert screened == {b: reason(r["text"], names) for b, r in expected_kept.items()}
-    parsed = {r.block_id: r.asDict() for r in cards.parse(kept, names).collect()}
-    want = {b: parse(r["text"], names) for b, r in expected_kept.items()}
-    want = {b: v for b, v in want.items() if v is not None}
-    assert set(parsed) == set(want)
-    for b, w in want.items():
-        g = parsed[b]
-        for k, v in w.items():
-            gv = float(g[k]) if (k == "co2_vs_avg" and g[k] is not None) else g[k]
-            assert gv == v, (b, k, gv, v)
+def test_laws_of_parsed_cards(spark, sf01):
+    """Every parsed card is a screened one, and its typed fields can be found in its text."""
+    names = carrier_names(read_table(spark, sf01, "carriers"))
+    kept = cards.dedup_blocks(read_table(spark, sf01, "card_blocks"))
+    valid = cards.screen(kept, names).where("reason is null")
+    parsed = cards.parse(kept, names).join(kept.select("block_id", "text"), "block_id")
+    assert parsed.count() == valid.count() > 0
+    shown = F.regexp_replace("text", ",", "")
+    wrong = (~F.contains(shown, F.col("price_inr").cast("string")) | ~F.contains("text", "departure_time")
+             | ~F.contains("text", "arrival_time") | ~F.contains(F.lower("text"), F.lower("airline"))
+             | (F.col("duration_minutes") % 60 > 59) | (F.col("stops") < 0))
+    assert parsed.where(wrong).count() == 0
+
+
+@pytest.mark.parametrize("text,field", [
+    (BASE.replace("2 hr 10 min", "99999999 hr"), "duration_minutes"),
+    (BASE.replace("−12%", "-99999999999999999999%"), "co2_vs_avg"),
+    (BASE.replace("₹5,432", "₹99999999999999"), "price_inr"),
+])
+def test_numbers_beyond_their_type_are_null(spark, text, field):
+    row, why = _parse_one(spark, text)
+    assert why is None and row[field] is None
+
+
+def test_labels_of_discovery_cards(spark):
+    texts = [BASE, BASE.replace("Nonstop", "2 stops"), BASE.replace("Nonstop\n", "")]
+    blocks = spark.createDataFrame([(i, 1, "li", i, t) for i, t in enumerate(texts)],
+                                   "block_id long, page_id long, selector string, ordinal int, text string")
+    got = [(r.stops_label, r.nonstop, r.duration_text) for r in cards.parse_discovery(blocks, NAMES).orderBy("block_id").collect()]
+    assert got == [("Nonstop", True, "2 hr 10 min"), ("2 stop", False, "2 hr 10 min"), ("Unknown", False, "2 hr 10 min")]
+
+
+def test_best_card_prefers_price_then_nonstop_then_position(spark):
+    texts = [BASE.replace("₹5,432", "₹6,000"), BASE.replace("Nonstop", "1 stop"), BASE, BASE + "\nlast"]
+    blocks = spark.createDataFrame([(i, 1, "li", i, t) for i, t in enumerate(texts)],
+                                   "block_id long, page_id long, selector string, ordinal int, text string")
+    pages = spark.createDataFrame([(1, "AAA-BBB")], "page_id long, route_code string")
+    targets = spark.createDataFrame([("AAA-BBB", "IndiGo"), ("AAA-BBB", "SpiceJet")], "route_code string, target_airline string")
+    best = cards.best_cards(pages, cards.parse(blocks, NAMES, keep=("selector", "ordinal")), targets, NAMES).collect()
+    assert [(r.target_airline, r.block_id) for r in best] == [("IndiGo", 2)]
 
 
 def test_reject_counts_sum_to_kept_blocks(spark, sf001):

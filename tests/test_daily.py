@@ -2,9 +2,10 @@
 
 import tempfile
 
-from pyspark.sql import functions as F
+import pytest
 
 from farelake.operators.history import SNAPSHOT_KEY, history_of
+from farelake.operators.summary import route_summary
 from farelake.plans.context import Inputs
 from farelake.plans.daily import BATCH_COLUMNS, run_daily, snapshot_candidates
 from farelake.plans.history_store import HistoryStore
@@ -46,8 +47,9 @@ def test_daily_run_appends_first_new_candidate_per_key(spark, sf001, scratch):
     assert len(log) == 1 and log[0].rows_written == len(expected)
     # the history now holds every appended key, and the summary counts them
     assert store.read().count() == len(before) + len(expected)
-    total = state.read_summary().agg(F.sum("snapshot_count")).first()[0]
-    assert 0 < total <= len(before) + len(expected)
+    full = route_summary(store.read(), inp.distances).drop("last_updated")
+    published = state.read_summary().drop("last_updated")
+    assert published.exceptAll(full).count() == 0 and full.exceptAll(published).count() == 0
 
 
 def test_rerun_appends_nothing_and_logs_counts(spark, sf001, scratch):
@@ -62,6 +64,7 @@ def test_rerun_appends_nothing_and_logs_counts(spark, sf001, scratch):
     daily = [r for r in inp.t.searches.where("purpose = 'daily'").collect() if r.route_code in configured]
     log = again.log_row.collect()[0]
     assert log.rows_written == 0
+    assert spark.read.parquet(f"{scratch}/run_log").count() == 2  # the log keeps both runs
     assert log.routes_scraped == len({r.route_code for r in daily})
     failed = any(r.http_status is None or r.http_status != 200 for r in daily)
     assert log.status == ("partial" if failed else "ok")
@@ -78,3 +81,17 @@ def test_run_fails_without_configured_routes(spark, sf001, scratch):
     assert (log.status, log.rows_written, log.routes_scraped) == ("failed", 0, 0)
     assert log.error_msg and len(log.error_msg) <= 500
     assert run.appended.count() == 0 and store.read().count() == rows
+
+
+def test_a_run_that_breaks_off_is_logged(spark, sf001, scratch):
+    inp = Inputs(spark, sf001)
+    store, state = _store_with_history(spark, inp, scratch)
+
+    def broken(*args):
+        raise RuntimeError("summary folder is full")
+
+    state.refresh_days = broken
+    with pytest.raises(RuntimeError, match="full"):
+        run_daily(spark, inp, store, state, tempfile.mkdtemp(prefix="daily-", dir=scratch))
+    log = spark.read.parquet(f"{scratch}/run_log").collect()
+    assert [(r.status, r.error_msg) for r in log] == [("failed", "summary folder is full")]

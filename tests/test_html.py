@@ -1,39 +1,45 @@
 """Block extraction from made-up result-page HTML."""
 
-from farelake.sources.html_blocks import extract_blocks, fallback_blocks, html_blocks
+from farelake.sources.html_blocks import card_like_blocks, element_blocks, fallback_blocks, html_blocks, read_page
 
-PAGE = """<html><head><title>t</title><script>var x = "<li>no</li>";</script></head><body>
-<ul><li>Track prices</li><li>Aerovista<br>6:05 AM – 8:15 AM<br>2 hr 10 min<br>Nonstop<br>₹5,432</li></ul>
+CARD = "Peakhop<br>6:05 AM – 8:15 AM<br>2 hr 10 min<br>₹4,100"
+PAGE = f"""<html><head><title>t</title><script>var x = "<li>no</li>";</script></head><body>
+<ul><li>Track prices</li><li>{CARD}</li></ul>
 <div role="listitem">Ternway 7:00 AM – 9:00 AM</div>
 <article><h2>News</h2><p>Plain text</p></article>
 <div data-iata="AAA">code block</div>
 </body></html>"""
 
-CARD_DIV = """<div><span>Peakhop</span>
-<span>6:05 AM – 8:15 AM</span>
-<span>2 hr 10 min</span>
-<span>₹4,100</span></div>"""
-CARD_ONLY = f"<html><body><main><section>{CARD_DIV}</section></main></body></html>"
-BIG_PAGE = f"<html><body>{CARD_DIV}<p>{'x' * 900}</p></body></html>"
 
+def texts(html):
+    return [b[2] for b in element_blocks(read_page(html))]
 
-def test_primary_blocks_in_selector_order():
-    rows = [r for r in extract_blocks(7, PAGE) if r[1] == "primary"]
-    assert [(r[2], r[3]) for r in rows] == [("li", 0), ("li", 1), ("[role=listitem]", 0), ("article", 0),
-                                          ("div[data-iata]", 0)]
-    assert rows[1][4].splitlines() == ["Aerovista", "6:05 AM – 8:15 AM", "2 hr 10 min", "Nonstop", "₹5,432"]
-    assert rows[3][4] == "News\nPlain text"
 
+def test_elements_in_selector_order():
+    rows = element_blocks(read_page(PAGE))
+    assert [r[:2] for r in rows] == [("li", 0), ("li", 1), ("[role=listitem]", 2), ("article", 3), ("div[data-iata]", 4)]
+    assert rows[1][2].splitlines() == ["Peakhop", "6:05 AM – 8:15 AM", "2 hr 10 min", "₹4,100"]
+    assert rows[3][2] == "News\nPlain text"
 
-def test_fallback_takes_the_outermost_card_like_element():
-    fb = [r for r in extract_blocks(8, CARD_ONLY) if r[1] == "fallback"]
-    assert len(fb) == 1 and fb[0][2] == "html"
-    inner = [r for r in extract_blocks(8, BIG_PAGE) if r[1] == "fallback"]
-    assert [r[2] for r in inner] == ["div"]
 
+def test_open_items_end_where_the_next_one_starts():
+    assert texts("<ul><li>one<li>two<li>three</ul>after") == ["one", "two", "three"]
+    assert texts("<ul><li>one<ul><li>inner</ul>more<li>two") == ["one\ninner\nmore", "inner", "two"]
 
-def test_distributed_extraction(spark):
-    pages = spark.createDataFrame([(1, PAGE), (2, CARD_ONLY), (3, None)], "page_id long, html string")
+
+def test_deep_markup():
+    deep = "<div>" * 5000 + f"<li>{CARD}</li>"
+    assert len(texts(deep)) == 1
+    assert [b[0] for b in card_like_blocks(read_page(deep))] == ["div"]
+
+
+def test_fallback_takes_outermost_elements_with_one_card():
+    page = read_page(f"<body><section><div>{CARD}</div><div>{CARD.replace('4,100', '4,200')}</div></section><p>{'x' * 2000}</body>")
+    assert [(b[0], b[1]) for b in card_like_blocks(page)] == [("div", 0), ("div", 1)]
+
+
+def test_fallback_only_where_elements_give_no_card(spark):
+    only = f"<body><div>{CARD}</div><div>{CARD}</div></body>"
+    pages = spark.createDataFrame([(1, PAGE), (2, only), (3, None), (4, "")], "page_id long, html string")
     assert html_blocks(pages).count() == 5
-    fb = fallback_blocks(pages, ["Aerovista", "Peakhop"]).collect()
-    assert [r.page_id for r in fb] == [2]
+    assert [r.page_id for r in fallback_blocks(pages, ["Peakhop"]).collect()] == [2]  # equal texts count once

@@ -68,46 +68,14 @@ def _same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_totals_follow_the_partial_files(spark, sf001, scratch):
+def test_refresh_also_covers_days_without_partials(spark, sf001, scratch):
     obs, dist = _inputs(spark, sf001)
     obs = obs.where(F.col("scraped_at") < F.lit("2026-03-09").cast("timestamp"))
     store = HistoryStore(spark, scratch)
     store.append_observations(obs)
-    state = SummaryState(spark, scratch, dist, totals_after_days=0)
-    days = store.days()
-    none = F.lit(None).cast("timestamp")
-
-    def full_over(ds):
-        return sm.route_summary(store.table.read_partitions(ds), dist, none)
-
-    for d in days[:3]:
-        state.refresh_days(store, [d], none)
-    assert _same(state.read_summary(), full_over(days[:3]))
-    # a run stopped after writing a day's partials, before publishing: the next publish adds them
-    state.partials.replace_partitions(sm.daily_partials(store.table.read_partitions([days[3]])))
-    state.refresh_days(store, [days[4]], none)
-    assert _same(state.read_summary(), full_over(days[:5]))
-    # an included day rewritten behind the totals' back (here: one airline only): totals are rebuilt
-    one = store.table.read_partitions([days[0]]).select("airline").first()[0]
-    state.partials.replace_partitions(
-        sm.daily_partials(store.table.read_partitions([days[0]]).where(F.col("airline") == one)))
-    state.publish(none)
-    assert _same(state.read_summary(), sm.summary_from_partials(state.partials.read(), dist, none))
-    assert len(state.totals.versions()) == 5
-
-
-def test_incremental_with_totals_equals_full(spark, sf001, scratch):
-    obs, dist = _inputs(spark, sf001)
-    obs = obs.where(F.col("scraped_at") < F.lit("2026-03-09").cast("timestamp"))
-    store = HistoryStore(spark, scratch)
-    store.append_observations(obs)
-    state = SummaryState(spark, scratch, dist, totals_after_days=0)
-    none = F.lit(None).cast("timestamp")
-    state.catch_up(store, none)
-    once = state.read_summary()
-    state.refresh_days(store, store.days()[:2], none)
-    assert _same(once, sm.route_summary(history_of(obs), dist, none))
-    assert _same(state.read_summary(), once)
+    state, none = SummaryState(spark, scratch, dist), F.lit(None).cast("timestamp")
+    state.refresh_days(store, store.days()[-1:], none)  # the first refresh after a bulk load names one day only
+    assert _same(state.read_summary(), sm.route_summary(history_of(obs), dist, none))
 
 
 def test_merge_keeps_sticky_columns_and_unmatched_routes(spark, sf001):
