@@ -11,6 +11,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +21,10 @@ LENGTH = 4096
 END_ID = 2
 #: Pieces that one group packs, on average. A group is one task's work, whatever the table's size.
 PIECES_PER_GROUP = 1 << 14
-#: Chunks whose ids a Python worker remembers before it starts afresh; about 150 MB.
-REMEMBERED = 700_000
+#: Chunks whose ids a Python worker remembers before it starts afresh; about 110 MB.
+REMEMBERED = 500_000
 
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, draw long"
+PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, piece long"
 
 
 class ChunkIds(dict):
@@ -115,13 +116,13 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id:
                   with_ids: bool = False) -> DataFrame:
     """Each document's token ids, its end id last, cut into pieces of at most `length`.
 
-    Returns doc_id, start, length, ids_crc32, doc_tokens, a random but repeatable `draw`, and with
-    `with_ids` the ids themselves. A null or empty text is the end id alone.
+    Returns doc_id, start, length, ids_crc32, doc_tokens, the piece's own number, and with `with_ids` the
+    ids themselves. A null or empty text is the end id alone.
     """
     end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, turn = chunk_ids(tokenizer), 0
+        known, piece_id = chunk_ids(tokenizer), TaskContext.get().partitionId() << 40
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part, out = batch.iloc[at:at + 256], []
@@ -131,11 +132,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id:
                     total = len(ids) // 4
                     for start in range(0, total, length):
                         piece = ids[start * 4:(start + length) * 4]
-                        crc, turn = zlib.crc32(piece), turn + 1
-                        row = (doc_id, start, len(piece) // 4, crc, total,
-                               zlib.crc32(f"{doc_id}:{start}:{turn}".encode(), crc))
+                        row = (doc_id, start, len(piece) // 4, zlib.crc32(piece), total, piece_id)
+                        piece_id += 1
                         out.append((*row, np.frombuffer(piece, "<i4")) if with_ids else row)
-                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "draw", "ids"]
+                names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "piece", "ids"]
                 table = pd.DataFrame(out, columns=names[:6 + with_ids])
                 yield table.astype({"doc_id": "Int64"})
 
@@ -180,12 +180,15 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int = EN
     """
     pieces = written(cut_documents(docs, tokenizer, length, end_id, with_ids), "packing-pieces")
     groups = max(1, round(pieces.count() / PIECES_PER_GROUP))
-    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "piece"]
 
     def fill(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["doc_id", "start", "ids_crc32"], kind="stable")
+        part = part.sort_values("piece")
         bins, offsets = first_fit_decreasing(part["length"].to_numpy(), length)
         return part[columns].assign(sequence_id=part["group"] * (1 << 32) + bins, offset=offsets)
 
-    schema = ", ".join(f"{c} {t}" for c, t in pieces.select(columns).dtypes) + ", sequence_id long, offset long"
-    return pieces.withColumn("group", F.pmod("draw", F.lit(groups))).groupBy("group").applyInPandas(fill, schema)
+    placed = (pieces.select(*columns, F.pmod(F.xxhash64("piece"), F.lit(groups)).alias("group")).groupBy("group")
+              .applyInPandas(fill, PIECE + ", sequence_id long, offset long"))
+    if with_ids:  # ids never pass through the packing itself
+        placed = placed.join(pieces.select("piece", "ids"), "piece")
+    return placed.drop("piece")
