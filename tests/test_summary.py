@@ -52,9 +52,8 @@ def test_incremental_days_equal_full_and_reprocessing_is_a_no_op(spark, sf001, s
     store.append_observations(obs)
     state = SummaryState(spark, scratch, dist)
     days = store.days()
-    for d in days[:5]:
-        state.refresh_days(store, [d], F.lit(None).cast("timestamp"))
-    assert state.catch_up(store, F.lit(None).cast("timestamp")) == days[5:]
+    assert state.catch_up(store, F.lit(None).cast("timestamp")) == days
+    assert state.catch_up(store, F.lit(None).cast("timestamp")) == []
     once = state.read_summary()
     state.refresh_days(store, days[:2], F.lit(None).cast("timestamp"))
     twice = state.read_summary()
