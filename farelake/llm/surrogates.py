@@ -23,15 +23,20 @@ PATTERN = re.compile(r"""
 """, re.VERBOSE)
 #: A text without any of these has nothing to detect.
 HINT = re.compile(r"@|\d[\d .()-]{5}|(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|M|Mme|Mlle|Sr|Sra|Srta|Г-н|Г-жа)\.?\x20")
+#: Grouped digits that are no phone number: dates, and spans of years.
+DATES = re.compile(r"\d{4}([.-])\d\d\1\d\d|\d\d([ .-])\d\d\2\d{4}|(?:1\d|20)\d\d[ -](?:1\d|20)\d\d")
+FEWEST_PHONE_DIGITS = 7
+
 WOMEN = {"Mrs", "Ms", "Miss", "Madam", "Frau", "Mme", "Mlle", "Sra", "Srta", "Г-жа"}
-#: Common given names and family names by script, from which surrogate persons are made.
+#: Common given names by script and gender, for surrogate persons.
 GIVEN = {("latin", True): "Anna Clara Elena Emma Eva Julia Laura Lena Lucia Maria Marta Nina Nora Paula Sara Sofia".split(),
          ("latin", False): "Adam Bruno Daniel David Felix Hugo Ivan Jonas Leon Lucas Marco Martin Oscar Paul Robert Simon".split(),
          ("cyrillic", True): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
          ("cyrillic", False): "Антон Борис Иван Максим Олег Павел Роман Юрий".split()}
-FAMILY = {"latin": "Adler Arndt Baker Bellin Carver Castel Dalton Ferran Garner Holm Keller Lorenz Marlow Norden Porter Soler Turner Vidal Weber Winter".split(),
-          "cyrillic": "Белоконь Гончар Дорош Коваль Мельник Ткач Черных Шевчук".split()}
-KEPT_SIGNS = re.compile(r"[^0-9A-Za-z]")
+#: Consonants, vowels and last letters of made-up family names.
+SOUNDS = {"latin": ("bdfgklmnprstv", "aeiou", "lnrst"), "cyrillic": ("бвгдзклмнпрст", "аеиоу", "йкнрт")}
+#: After so many draws that were all taken, a surrogate gets longer, so that values never run out.
+DRAWS_PER_LENGTH = 6
 
 
 class Entity:
@@ -49,6 +54,10 @@ class Entity:
         else:  # a phone number is the same with and without its country's code
             self.value = re.sub(r"\D", "", self.shown)[-10 if self.kind == "phone" else 0:]
 
+    def is_personal(self) -> bool:
+        """False for dates and for groups of too few digits."""
+        return self.kind != "phone" or len(self.value) >= FEWEST_PHONE_DIGITS and not DATES.fullmatch(self.shown)
+
 
 def _stream(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
     """Endless numbers that depend on the key, the entity and the attempt."""
@@ -58,18 +67,18 @@ def _stream(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
 
 def canonical_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The made-up value for an entity. One value has one surrogate, whatever form it is shown in."""
-    draw = _stream(key, kind, value, attempt)
+    draw, longer = _stream(key, kind, value, attempt), attempt // DRAWS_PER_LENGTH
     if kind == "person":
         script = "cyrillic" if re.search("[а-яё]", value) else "latin"
-        given, family = GIVEN[script, value[-1] == "+"], FAMILY[script]
-        second = family[next(draw) % len(family)] + "-" + family[next(draw) % len(family)]  # pairs, to have many
-        return f"{given[next(draw) % len(given)]} {second}"
+        given, (consonants, vowels, last) = GIVEN[script, value[-1] == "+"], SOUNDS[script]
+        sounds = [s[next(draw) % len(s)] for s in (consonants, vowels) * (3 + longer) + (last,)]
+        return f"{given[next(draw) % len(given)]} {''.join(sounds).capitalize()}"
     if kind == "ip":
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
     if kind == "email":
         return "".join(chr(97 + next(draw) % 26) if c.isalpha() else str(next(draw) % 10) if c.isdigit() else c
                        for c in value.rpartition("@")[0]) + f".{next(draw):02x}{next(draw):02x}{next(draw):02x}@example.org"
-    digits = [str(next(draw) % 10) for _ in value]
+    digits = [str(next(draw) % 10) for _ in range(len(value) + longer)]
     if kind == "phone":
         digits[0] = str(2 + next(draw) % 8)
     if kind == "card":  # the last digit makes the checksum right
@@ -80,13 +89,14 @@ def canonical_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) ->
 
 
 def shown_like(entity: Entity, surrogate: str) -> str:
-    """The surrogate in the form of the original: its signs, its title, the parts of its name."""
+    """The surrogate in the form of the original: its signs, its title, the parts and capitals of its name."""
     if entity.kind == "person":
-        parts = surrogate.split()
-        return entity.title + " " + (surrogate if len(entity.shown.split()) > 2 else parts[1])
+        name = surrogate if len(entity.shown.split()) > 2 else surrogate.split()[1]
+        return entity.title + " " + (name.upper() if entity.shown.split()[-1].isupper() else name)
     if entity.kind in ("phone", "card"):
-        digits = iter(re.sub(r"\D", "", entity.shown)[:-len(surrogate)] + surrogate)
-        return "".join(next(digits) if c.isdigit() else c for c in entity.shown)
+        own = re.sub(r"\D", "", entity.shown)
+        digits = iter(own[:len(own) - len(entity.value)] + surrogate)  # a country's code stays
+        return "".join(next(digits) if c.isdigit() else c for c in entity.shown) + "".join(digits)
     return surrogate
 
 
@@ -95,7 +105,7 @@ def entities(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = {(e.kind, e.value, doc_id) for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"])
-                    if text and HINT.search(text) for e in map(Entity, PATTERN.finditer(text))}
+                    if text and HINT.search(text) for e in map(Entity, PATTERN.finditer(text)) if e.is_personal()}
             table = pd.DataFrame(list(rows), columns=["kind", "value", "doc_id"])
             yield table.astype({"doc_id": "Int64"})
 
@@ -105,19 +115,21 @@ def entities(docs: DataFrame) -> DataFrame:
 def attempts(found: DataFrame, key: bytes) -> DataFrame:
     """(kind, value, attempt) of the entities whose first surrogate is taken; all others use attempt 0.
 
-    A surrogate is taken if another entity has it or if it is itself a value in the texts. Of several
-    entities with one surrogate the smallest keeps it, the others draw again, until all are distinct.
+    A surrogate is taken if another entity has it or if it is itself a value in the texts; of persons the
+    family name counts, as it also stands alone. Of several entities with one surrogate the smallest keeps
+    it, the others draw again, until all are distinct.
     """
     @F.pandas_udf("string")
     def surrogate(kind: pd.Series, value: pd.Series, attempt: pd.Series) -> pd.Series:
-        return pd.Series([canonical_surrogate(key, *e).casefold() for e in zip(kind, value, attempt)])
+        return pd.Series([canonical_surrogate(key, *e).split()[-1].casefold() for e in zip(kind, value, attempt)], dtype=object)
 
     real = written(found.select("kind", "value").distinct(), "surrogate-entities")
+    shown = F.when(F.col("kind") == "person", F.regexp_replace("value", "[+-]$", "")).otherwise(F.col("value"))
+    own = real.select("kind", shown.alias("new"), F.lit(None).cast("string").alias("owner")).distinct()
     now = written(real.withColumn("attempt", F.lit(0)).withColumn("new", surrogate("kind", "value", "attempt")), "surrogates")
     while True:
         first = now.groupBy("kind", "new").agg(F.min(F.struct(-F.col("attempt"), "value")).alias("owner"), F.count("*").alias("n"))
         taken = first.filter("n > 1").select("kind", "new", F.col("owner.value").alias("owner"))
-        own = real.select("kind", F.col("value").alias("new"), F.lit(None).cast("string").alias("owner"))
         clash = written(now.join(taken.unionByName(own), ["kind", "new"]).filter("owner is null or value <> owner")
                         .select("kind", "value").distinct(), "surrogate-clashes")
         if clash.isEmpty():
@@ -133,7 +145,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
 
     An entity gets the same surrogate wherever and however it is written, and different entities get
     different ones. Surrogates depend on `key` and keep type, length and form; persons keep title,
-    gender and script. Null and empty texts stay as they are. A column named `replaced` is overwritten.
+    gender, script and capitals. Only where all values of a length are taken does one get longer. Dates stay,
+    as do null and empty texts. A column named `replaced` is overwritten.
     """
     found = written(entities(docs), "surrogate-found")
     again = written(found.join(attempts(found, key), ["kind", "value"]).groupBy("doc_id")
@@ -144,16 +157,19 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     def rewrite(texts: pd.Series, again: pd.Series) -> pd.DataFrame:
         out, counts = [], []
         for text, tried in zip(texts, again):
+            n = 0
             if text and HINT.search(text):
                 tried = dict(tried) if tried is not None else {}
 
                 def swap(match: re.Match) -> str:
+                    nonlocal n
                     e = Entity(match)
+                    if not e.is_personal():
+                        return e.shown
+                    n += 1
                     return shown_like(e, canonical_surrogate(key, e.kind, e.value, tried.get(f"{e.kind}|{e.value}", 0)))
 
-                text, n = PATTERN.subn(swap, text)
-            else:
-                n = 0
+                text = PATTERN.sub(swap, text)
             out.append(text), counts.append(n)
         return pd.DataFrame({"text": out, "replaced": counts})
 

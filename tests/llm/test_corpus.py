@@ -240,6 +240,22 @@ def test_surrogates(spark, odd, none):
     assert surrogates.replace_entities(none, b"key").isEmpty()
 
 
+def test_dates_are_no_phone_numbers(spark):
+    text = "On 2026-03-01, 01.03.2026 and in 1999-2004, 12 34 people"
+    row = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"key").first()
+    assert (row.text, row.replaced) == (text, 0)
+
+
+def test_surrogates_stay_distinct_where_values_are_short(spark):
+    # made-up names and numbers; the numbers fill most of what their length allows
+    names = [("person", f"name{i}-", i) for i in range(3000)]
+    numbers = [("phone", str(i), i) for i in range(100, 1000)]
+    found = spark.createDataFrame(names + numbers, "kind string, value string, doc_id long")
+    tried = {(r.kind, r.value): r.attempt for r in surrogates.attempts(found, b"k").collect()}
+    new = [surrogates.canonical_surrogate(b"k", kind, value, tried.get((kind, value), 0)).split()[-1] for kind, value, _ in names + numbers]
+    assert len(set(new)) == len(new) and not set(new) & {value for _, value, _ in numbers}
+
+
 def test_taken_surrogates_are_drawn_again(spark):
     found = spark.createDataFrame([("ip", f"10.0.{i // 250}.{i % 250}", i) for i in range(300)], "kind string, value string, doc_id long")
     taken = surrogates.canonical_surrogate(b"k", "ip", "10.0.0.1")
