@@ -101,11 +101,13 @@ def _run_batch(spark: SparkSession, inp: Inputs, store: HistoryStore, state: Sum
     outcome["routes"] = int(counts.routes)
     # screened once, used for both the rejected-card quarantine and the candidates
     screened = screened_blocks(inp).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = snapshot_candidates(inp, screened).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         _quarantine_cards(screened, f"{run_folder}/rejected_cards")
-        result = store.append_rows(snapshot_candidates(inp, screened), [F.col("scraped_at").asc(), F.col("page_id").asc()],
+        result = store.append_rows(candidates, [F.col("scraped_at").asc(), F.col("page_id").asc()],
                                    stage_path=f"{run_folder}/appended", extra=("page_id",))
     finally:
+        candidates.unpersist()
         screened.unpersist()
     outcome["written"] = int(result.written)
     state.refresh_days(store, result.days, run_time)
