@@ -15,7 +15,10 @@ from farelake.llm.deobfuscate import Restorer, character_counts, log_probabiliti
 #: At most about this many labelled documents are learned from.
 SAMPLE = 20_000
 STEM = 5
-REMEMBERED = 1_000_000
+#: Chunks whose words a Python worker remembers before it starts afresh; about 100 MB.
+REMEMBERED = 300_000
+#: Words that a Python worker gathers before it hands them on.
+ROWS_PER_BATCH = 50_000
 
 
 def held_out(folds: int = 5):
@@ -35,13 +38,13 @@ class Features(dict):
         return tuple(names) if self.kept is None else tuple(self.kept[n] for n in names if n in self.kept)
 
     def __missing__(self, chunk: str) -> tuple:
+        if len(self) >= REMEMBERED:
+            self.clear()
         found = self[chunk] = self.name(self.restorer.words(chunk))
         return found
 
     def of(self, text: str | None) -> set:
         """The distinct features of a whole text."""
-        if len(self) > REMEMBERED:
-            self.clear()
         text = (text or "").lower()
         found = set().union(*map(self.__getitem__, set(text.split())))
         spelled = self.restorer.spelled(text)
@@ -114,10 +117,14 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
         return Model(logp, {}, (0.0, 30.0 if rate else -30.0))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        features = Features(Restorer(logp))
+        features, rows, columns = Features(Restorer(logp)), [], ["name", "before", "toxic"]
         for batch in batches:
-            rows = [(*n, t) for text, t in zip(batch["text"], batch["toxic"]) for n in _in_context(features, text)]
-            yield pd.DataFrame(rows, columns=["name", "before", "toxic"])
+            for text, toxic in zip(batch["text"], batch["toxic"]):
+                rows += [(*n, toxic) for n in _in_context(features, text)]
+                if len(rows) >= ROWS_PER_BATCH:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows = []
+        yield pd.DataFrame(rows, columns=columns)
 
     seen = (texts.select("text", (F.col("toxic") > 0).cast("int").alias("toxic")).mapInPandas(count, "name string, before string, toxic int")
             .groupBy("name", "before").agg(F.max("toxic").alias("toxic")).groupBy("name").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
