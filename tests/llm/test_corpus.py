@@ -226,6 +226,18 @@ def test_network_finds_keys_without_a_name(spark):
     assert scores[0] >= network.threshold > scores[1]
 
 
+def test_network_learns_where_every_candidate_is_a_known_secret(spark):
+    draw = np.random.default_rng(5)
+    key = lambda n: "".join(draw.choice(list("0123456789abcdef"), n))
+    words = ["".join(draw.choice(list("abdehimnorstuw"), draw.integers(2, 9))) for _ in range(400)]
+    rows = [" ".join(draw.choice(words, 60)) for _ in range(200)]  # made-up words, and made-up keys in three of the texts
+    rows[:3] = [f'{r} token = "{key(40)}" {r}' for r in rows[:3]]
+    rows += [f"see {key(11)}-{key(11)} there", "see order-number-12345 there", "in reports/summer/march_2024 there"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secret_scan.scan(docs, secret_scan.fit(docs.filter("doc_id < 200"))).collect()}
+    assert found[200] == ["learned"] and not found[201] and not found[202]
+
+
 def test_surrogates(spark, odd, none):
     # made-up personal data
     text = "Call +1 (414) 555-7134 or 414-555-7134, Mrs Ada Quill, card 4111 1111 1111 1111, x.y@mail.example.com, 10.1.2.3; Mr Quill"
