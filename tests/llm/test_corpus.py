@@ -238,6 +238,19 @@ def test_network_learns_where_every_candidate_is_a_known_secret(spark):
     assert found[200] == ["learned"] and not found[201] and not found[202]
 
 
+def test_keys_late_in_long_candidates():
+    draw = np.random.default_rng(7)
+    key = lambda n: "".join(draw.choice(list("0123456789abcdef"), n))
+    words = ["".join(draw.choice(list("abdehimnorstuw"), draw.integers(2, 9))) for _ in range(400)]
+    texts = [" ".join(draw.choice(words, 60)) for _ in range(200)]  # made-up words and keys
+    plain = np.concatenate([secret_scan.windows(n, [s]) for t in texts for n, s in secret_scan.ordinary_names(t, [])])
+    named = [f'the token = "{key(40)}" was' for _ in range(50)]
+    network = secret_scan.learned(np.concatenate([secret_scan.windows(t, [(13, 53)]) for t in named]), plain)
+    path = "/".join(words[:20]) + "/part-7"
+    for text, secret in ((f"in {path} there", False), (f"in {path}/{key(22)} there", True), (f"in {path}/{key(22)}/{path} there", True)):
+        assert (network.highest(text, secret_scan.candidates(text))[0] >= network.threshold) == secret
+
+
 def test_surrogates(spark, odd, none):
     # made-up personal data
     text = "Call +1 (414) 555-7134 or 414-555-7134, Mrs Ada Quill, card 4111 1111 1111 1111, x.y@mail.example.com, 10.1.2.3; Mr Quill"
