@@ -1,4 +1,8 @@
-"""Personal data in texts replaced by made-up values of the same type and form."""
+"""Personal data in texts replaced by made-up values of the same type and form.
+
+Persons are known by a title before their name, and then by their full, family or given name anywhere in the
+same text. Names that have no title in a text stay, as do names in small letters.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,7 @@ import hashlib
 import hmac
 import re
 from collections.abc import Iterator
+from copy import copy
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,7 +24,7 @@ PATTERN = re.compile(r"""
   | (?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))
   | (?P<card>(?<![\w.])\d(?:[\x20-]?\d){12,18}(?!\w))
   | (?P<phone>(?<![\w.+])(?:\+\d{1,3}[\x20.-]?)?\(?\d{2,4}\)?(?:[\x20.-]\d{2,4}){1,4}(?![\w.]*\d))
-  | (?P<person>(?<!\w)(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|M|Mme|Mlle|Sr|Sra|Srta|Г-н|Г-жа)\.?\x20[^\W\d_a-zà-ÿа-я][\w'’-]+(?:\x20[^\W\d_a-zà-ÿа-я][\w'’-]+)?)
+  | (?P<person>(?<!\w)(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|M|Mme|Mlle|Sr|Sra|Srta|Г-н|Г-жа)\.?\x20[^\W\d_a-zà-ÿа-я][\w'’-]+(?:(?<!['’]s)\x20[^\W\d_a-zà-ÿа-я][\w'’-]+){0,3})
 """, re.VERBOSE)
 #: A text without any of these has nothing to detect.
 HINT = re.compile(r"@|\d[\d .()-]{5}|(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|M|Mme|Mlle|Sr|Sra|Srta|Г-н|Г-жа)\.?\x20")
@@ -27,6 +32,10 @@ HINT = re.compile(r"@|\d[\d .()-]{5}|(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|M|Mme
 DATES = re.compile(r"\d{4}([.-])\d\d\1\d\d|\d\d([ .-])\d\d\2\d{4}|(?:1\d|20)\d\d[ -](?:1\d|20)\d\d")
 FEWEST_PHONE_DIGITS = 7
 
+#: A titled name: the title, the name, and the ending of its genitive.
+TITLED = re.compile(r"(\S+\x20)(.+?)(['’]s?)?")
+WORD = re.compile(r"(?<!\w)[^\W\d_]\w*")
+
 WOMEN = {"Mrs", "Ms", "Miss", "Madam", "Frau", "Mme", "Mlle", "Sra", "Srta", "Г-жа"}
 #: Common given names by script and gender, for surrogate persons.
 GIVEN = {("latin", True): "Anna Clara Elena Emma Eva Julia Laura Lena Lucia Maria Marta Nina Nora Paula Sara Sofia".split(),
@@ -45,8 +54,9 @@ class Entity:
     def __init__(self, match: re.Match):
         self.kind, self.shown = match.lastgroup, match[0]
         if self.kind == "person":
-            self.title, name = re.split(r"\x20", self.shown, maxsplit=1)
-            self.value = name.split()[-1].casefold() + ("+" if self.title.rstrip(".") in WOMEN else "-")
+            self.title, self.name, self.ending = TITLED.fullmatch(self.shown).groups("")
+            self.part = "full" if " " in self.name else "family"
+            self.value = self.name.split()[-1].casefold() + ("+" if self.title.rstrip(". ") in WOMEN else "-")
         elif self.kind == "email":
             self.value = self.shown.casefold()
         elif self.kind == "ip":
@@ -54,11 +64,54 @@ class Entity:
         else:  # a phone number is the same with and without its country's code
             self.value = re.sub(r"\D", "", self.shown)[-10 if self.kind == "phone" else 0:]
 
+    def without_title(self, part: str, name: str) -> Entity:
+        """The same person, named without a title: by the full, the family or the given name."""
+        other = copy(self)
+        other.shown = other.name = name
+        other.part, other.title, other.ending = part, "", ""
+        return other
+
     def is_personal(self) -> bool:
         """False for dates and for groups of too few digits."""
         return self.kind != "phone" or len(self.value) >= FEWEST_PHONE_DIGITS and not DATES.fullmatch(self.shown)
 
 
+def mentions(text: str) -> list[tuple[int, int, Entity]]:
+    """(start, end, entity) of all personal data in a text, in order.
+
+    Where two titled persons share a name, the name alone means the first of them.
+    """
+    matches = [(*m.span(), Entity(m)) for m in PATTERN.finditer(text)]
+    found = [m for m in matches if m[2].is_personal()]
+    names: dict[str, tuple[str, Entity]] = {}
+    persons = [e for *_, e in found if e.kind == "person"]
+    for part in ("full", "family", "given"):
+        for e in persons:
+            if part == "family" or e.part == "full":
+                words = e.name.split()
+                name = {"full": e.name, "family": words[-1], "given": words[0]}[part]
+                names.setdefault(name.lower(), (part, e))
+    if not names:
+        return found
+    by_word: dict[str, list[str]] = {}
+    for name in sorted(names, key=len, reverse=True):
+        by_word.setdefault(WORD.match(name)[0], []).append(name)
+    at = 0
+    for start, end, _ in [*matches, (len(text), len(text), None)]:
+        for m in WORD.finditer(text, at, start):
+            if m.start() < at or not m[0][0].isupper():
+                continue
+            for name in by_word.get(m[0].lower(), ()):
+                at = m.start() + len(name)
+                if text[m.start():at].lower() == name and not re.match(r"\w", text[at:at + 1]):
+                    part, person = names[name]
+                    found.append((m.start(), at, person.without_title(part, text[m.start():at])))
+                    break
+                at = m.start()
+        at = end
+    return sorted(found, key=lambda f: f[0])
+
+
 def _stream(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
     """Endless numbers that depend on the key, the entity and the attempt."""
     for block in range(1 << 30):
@@ -91,8 +144,9 @@ def canonical_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) ->
 def shown_like(entity: Entity, surrogate: str) -> str:
     """The surrogate in the form of the original: its signs, its title, the parts and capitals of its name."""
     if entity.kind == "person":
-        name = surrogate if len(entity.shown.split()) > 2 else surrogate.split()[1]
-        return entity.title + " " + (name.upper() if entity.shown.split()[-1].isupper() else name)
+        given, family = surrogate.split()
+        name = {"full": surrogate, "family": family, "given": given}[entity.part]
+        return entity.title + (name.upper() if entity.name.split()[-1].isupper() else name) + entity.ending
     if entity.kind in ("phone", "card"):
         own = re.sub(r"\D", "", entity.shown)
         digits = iter(own[:len(own) - len(entity.value)] + surrogate)  # a country's code stays
@@ -105,7 +159,7 @@ def entities(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = {(e.kind, e.value, doc_id) for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"])
-                    if text and HINT.search(text) for e in map(Entity, PATTERN.finditer(text)) if e.is_personal()}
+                    if text and HINT.search(text) for *_, e in mentions(text)}
             table = pd.DataFrame(list(rows), columns=["kind", "value", "doc_id"])
             yield table.astype({"doc_id": "Int64"})
 
@@ -160,16 +214,12 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
             n = 0
             if text and HINT.search(text):
                 tried = dict(tried) if tried is not None else {}
-
-                def swap(match: re.Match) -> str:
-                    nonlocal n
-                    e = Entity(match)
-                    if not e.is_personal():
-                        return e.shown
-                    n += 1
-                    return shown_like(e, canonical_surrogate(key, e.kind, e.value, tried.get(f"{e.kind}|{e.value}", 0)))
-
-                text = PATTERN.sub(swap, text)
+                parts, at = [], 0
+                for start, end, e in mentions(text):
+                    new = canonical_surrogate(key, e.kind, e.value, tried.get(f"{e.kind}|{e.value}", 0))
+                    parts += [text[at:start], shown_like(e, new)]
+                    at, n = end, n + 1
+                text = "".join(parts) + text[at:]
             out.append(text), counts.append(n)
         return pd.DataFrame({"text": out, "replaced": counts})
 

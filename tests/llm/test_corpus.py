@@ -265,6 +265,17 @@ def test_surrogates(spark, odd, none):
     assert surrogates.replace_entities(none, b"key").isEmpty()
 
 
+def test_persons_stay_the_same_without_their_title(spark):
+    # made-up names
+    text = "Quill? Mrs Ada Quill called. Ada Quill said so, QUILL's car left. Ada-Quill, a quill, Quills; Mrs Quill's House, Mr Tom Lee Marsh, Marsh"
+    row = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"key").first()
+    given, family = row.text.split("Mrs ")[1].split(" called")[0].split()
+    tom, marsh = row.text.split("Mr ")[1].split(",")[0].split()
+    assert row.text == (f"{family}? Mrs {given} {family} called. {given} {family} said so, {family.upper()}'s car left. "
+                        f"{given}-{family}, a quill, Quills; Mrs {family}'s House, Mr {tom} {marsh}, {marsh}")
+    assert row.replaced == 9 and not {given, family, tom, marsh} & {"Ada", "Quill", "Tom", "Lee", "Marsh"}
+
+
 def test_dates_are_no_phone_numbers(spark):
     text = "On 2026-03-01, 01.03.2026 and in 1999-2004, 12 34 people"
     row = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"key").first()
