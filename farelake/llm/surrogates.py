@@ -22,15 +22,26 @@ from farelake.llm.common import packed, written
 PATTERN = re.compile(r"""
     (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
   | (?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))
-  | (?P<card>(?<![\w.])\d(?:[\x20-]?\d){12,18}(?!\w))
-  | (?P<phone>(?<![\w.+])(?:\+\d{1,3}[\x20.-]?)?\(?\d{2,4}\)?(?:[\x20.-]\d{2,4}){1,4}(?![\w.]*\d))
+  | (?P<card>(?<![\w.])(?!00[1-9](?:[\x20-]?\d){10,12}(?![\x20-]?\d))\d(?:[\x20-]?\d){12,18}(?!\w))
+  | (?P<phone>(?<![\w.+])(?:
+        (?:\+?1[\x20.-]?)?\(?\d{3}\)?[\x20.-]\d{3}[\x20.-]\d{4}
+      | (?:\+|00(?=[1-9]))\d{1,15}(?:[\x20.-]\d(?=[\x20.-]\d\d))?(?:\x20?\(\d{1,5}\)[\x20.-]?\d{2,12})?(?:[\x20./-]\d{2,12}){0,5}
+      | \(?\d{2,6}\)?(?:[\x20/-]\d{2,8}){1,4}
+      | \(?\d{2,4}\)?(?:[\x20.-]\d{2,4}){1,4}
+      | \(\d{2,5}\)\d{5,8}
+      | \d{10,12}(?!\w))(?![\w.]*\d))
   | (?P<person>(?<!\w)(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|M|Mme|Mlle|Sr|Sra|Srta|Г-н|Г-жа)\.?\x20[^\W\d_a-zà-ÿа-я][\w'’-]+(?:(?<!['’]s)\x20[^\W\d_a-zà-ÿа-я][\w'’-]+){0,3})
 """, re.VERBOSE)
 #: A text without any of these has nothing to detect.
 HINT = re.compile(r"@|\d[\d .()-]{5}|(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|M|Mme|Mlle|Sr|Sra|Srta|Г-н|Г-жа)\.?\x20")
 #: Grouped digits that are no phone number: dates, and spans of years.
-DATES = re.compile(r"\d{4}([.-])\d\d\1\d\d|\d\d([ .-])\d\d\2\d{4}|(?:1\d|20)\d\d[ -](?:1\d|20)\d\d")
+DATES = re.compile(r"\d{4}([.-])\d\d\1\d\d|\d\d([ .-])\d\d\2\d{4}|(?:1\d|20)\d\d[ -](?:1\d|20)\d\d"
+                   r"|(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])(?:[01]\d|2[0-3])[0-5]\d")
 FEWEST_PHONE_DIGITS = 7
+#: With a group of five digits or more and neither a country's code nor a leading 0, a phone number has so many digits.
+LONG_GROUP, FULL_NUMBER = re.compile(r"\d{5}"), range(10, 13)
+#: A country's code after + or 00.
+COUNTRY = re.compile(r"(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 
 #: A titled name: the title, the name, and the ending of its genitive.
 TITLED = re.compile(r"(\S+\x20)(.+?)(['’]s?)?")
@@ -61,8 +72,12 @@ class Entity:
             self.value = self.shown.casefold()
         elif self.kind == "ip":
             self.value = ".".join(str(int(x)) for x in self.shown.split("."))
-        else:  # a phone number is the same with and without its country's code
-            self.value = re.sub(r"\D", "", self.shown)[-10 if self.kind == "phone" else 0:]
+        elif self.kind == "card":
+            self.value = re.sub(r"\D", "", self.shown)
+        else:  # a phone number is the same with and without its country's code and the 0 before its area
+            compact = re.sub(r"[^\d+]", "", self.shown)
+            self.value = COUNTRY.sub("", compact, count=1) if COUNTRY.match(compact) else compact
+            self.value = self.value.removeprefix("0")[-10:]
 
     def without_title(self, part: str, name: str) -> Entity:
         """The same person, named without a title: by the full, the family or the given name."""
@@ -72,8 +87,15 @@ class Entity:
         return other
 
     def is_personal(self) -> bool:
-        """False for dates and for groups of too few digits."""
-        return self.kind != "phone" or len(self.value) >= FEWEST_PHONE_DIGITS and not DATES.fullmatch(self.shown)
+        """False for dates and for digits that are too few for a phone number."""
+        if self.kind != "phone" or self.shown.startswith(("+", "00")):
+            return self.kind != "phone" or sum(map(str.isdigit, self.shown)) >= FEWEST_PHONE_DIGITS
+        digits = re.sub(r"\D", "", self.shown)
+        if DATES.fullmatch(self.shown) or len(digits) < FEWEST_PHONE_DIGITS:
+            return False
+        if self.shown[0] in "0(" or not LONG_GROUP.search(self.shown):
+            return True
+        return len(digits) in FULL_NUMBER and not (len(digits) == 10 and digits[0] == "1")  # those are seconds since 1970
 
 
 def mentions(text: str) -> list[tuple[int, int, Entity]]:

@@ -276,6 +276,18 @@ def test_persons_stay_the_same_without_their_title(spark):
     assert row.replaced == 9 and not {given, family, tom, marsh} & {"Ada", "Quill", "Tom", "Lee", "Marsh"}
 
 
+def test_phone_numbers_in_any_grouping():
+    # made-up numbers; those of a row are one number
+    for row in (["+14145557134", "4145557134", "+1 (414) 555-7134", "414-555-7134", "14145557134", "1 414 555 7134"],
+                ["+49 30 12345678", "+493012345678", "030 12345678", "(030) 12345678", "030/12345678", "+49 (0)30 12345678", "0049 30 12345678"],
+                ["+33 6 12 34 56 78", "06 12 34 56 78", "+33612345678"], ["98765 43210", "+91 98765 43210"]):
+        found = [surrogates.mentions(f"call {n}, or 12 others") for n in row]
+        assert [[(a, b) for a, b, _ in f] for f in found] == [[(5, 5 + len(n))] for n in row]
+        assert len({f[0][2].value for f in found}) == 1 and {f[0][2].kind for f in found} == {"phone"}
+    for other in ("1700000000", "202603011230", "53202-1234", "3.1415926535", "12345678", "ab4145557134", "4145557134cd", "10000 20000"):
+        assert not surrogates.mentions(f"see {other} there")
+
+
 def test_dates_are_no_phone_numbers(spark):
     text = "On 2026-03-01, 01.03.2026 and in 1999-2004, 12 34 people"
     row = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"key").first()
