@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
                "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "(": "c"}
 #: Log-probabilities of the channel: a sign for a letter, a sign that is just a sign, a gap inside a
-#: word, a gap that ends a word, and a repeated letter that was written once.
-SIGN, PLAIN_SIGN, GAP_INSIDE, GAP_BETWEEN, REPEATED = -1.0, -3.0, -0.5, -3.0, -1.0
+#: word, a gap that ends a word, a letter in a row of three or more that was written once, and one of a
+#: pair, as pairs are common in words.
+SIGN, PLAIN_SIGN, GAP_INSIDE, GAP_BETWEEN, REPEATED, DOUBLED = -1.0, -3.0, -0.5, -3.0, -1.0, -4.0
 
 #: Symbols of the language model: 0 ends a word, 1 to 26 are a to z, 27 is a byte of any other letter.
 SYMBOLS = 32
@@ -29,9 +30,9 @@ CODES[ord("a"):ord("z") + 1] = np.arange(1, 27)
 CODES[ord("A"):ord("Z") + 1] = np.arange(1, 27)
 CODES[128:] = 27
 
-SPELLED = re.compile(r"(?<![^\W_])(?:[^\W_][ .\-_*]{1,2}){3,}[^\W_](?![^\W_])")
+SPELLED = re.compile(r"(?<![^\W_])(?:(?:[^\W_]|[@$!|+€(])[ .\-_*]{1,2}){3,}(?:[^\W_]|[@$!|+€(])(?![^\W_])")
 EDGES = ".,;:?\"'()[]{}<>%&*#=~^`/\\-_"
-THREE_ALIKE = re.compile(r"([^\W\d_])\1\1")
+ALIKE = re.compile(r"([^\W\d_])\1")
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -77,14 +78,15 @@ class Restorer:
 
     def decode(self, span: str) -> str:
         """The likeliest original of `span`, in lower case, words separated by blanks."""
-        best = {(0, ""): (0.0, "")}  # (last three symbols, last letter) -> (log-probability, text)
-        before = ""
-        for sign in span.lower():
+        best = {(0, ""): (0.0, None)}  # (last three symbols, last letter) -> (log-probability, (text before, letter))
+        before, span = "", span.lower()
+        for at, sign in enumerate(span):
             ways = []  # (letter or blank or nothing, channel's log-probability)
             if sign.isalpha():
                 ways.append((sign, 0.0))
                 if sign == before:
-                    ways.append(("", REPEATED))
+                    row = span[at + 1:at + 2] == sign or at > 1 and span[at - 2] == sign
+                    ways.append(("", REPEATED if row else DOUBLED))
             else:
                 ways += [(letter, SIGN) for letter in LOOK_ALIKES.get(sign, "")]
                 ways += [(" ", PLAIN_SIGN if sign in LOOK_ALIKES else GAP_BETWEEN), ("", GAP_INSIDE if sign not in LOOK_ALIKES else -6.0)]
@@ -100,23 +102,27 @@ class Restorer:
                     else:
                         key, value = (context, last), score + cost
                     if key not in reached or value > reached[key][0]:
-                        reached[key] = (value, text + out)
+                        reached[key] = (value, (text, out) if out else text)
             best, before = reached, sign
-        ends = ((score + float(self.flat[context << 5]), text) for (context, _), (score, text) in best.items())
-        return " ".join(max(ends)[1].split())
+        text = max(((score + float(self.flat[context << 5]), text) for (context, _), (score, text) in best.items()), key=lambda e: e[0])[1]
+        letters = []
+        while text:
+            text, letter = text
+            letters.append(letter)
+        return " ".join("".join(reversed(letters)).split())
 
     def words(self, chunk: str) -> list[str]:
         """The words of a chunk without blanks. Only a chunk with signs or repeats has a lattice to decode."""
         chunk = chunk.strip(EDGES)
         if chunk.isalpha():
-            return self.decode(chunk).split() if THREE_ALIKE.search(chunk) else [chunk]
+            return self.decode(chunk).split() if ALIKE.search(chunk) else [chunk]
         while len(chunk) > 2 and not chunk[-1].isalnum() and chunk[-1] == chunk[-2]:
             chunk = chunk.rstrip(chunk[-1]).rstrip(EDGES)  # a row of equal signs ends a word, it spells none
         plain = chunk.rstrip("!|+(")
-        if plain.isalpha() and not THREE_ALIKE.search(plain):
+        if plain.isalpha() and not ALIKE.search(plain):
             return [plain]
-        if not WORD.search(chunk) or len(chunk) > 64:
-            return WORD.findall(chunk)
+        if not WORD.search(chunk):
+            return []
         return self.decode(chunk).split()
 
     def spelled(self, text: str) -> list[str]:

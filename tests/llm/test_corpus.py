@@ -165,6 +165,18 @@ def test_restored_words(spark):
     assert restorer.spelled("the i d i o t here") == ["idiot"]
 
 
+def test_restored_words_in_long_chunks_pairs_and_signs(spark):
+    # made-up disguises
+    docs = spark.createDataFrame([("the stupid idiot is a moron and the letter is all mine " * 20,)], "text string")
+    restorer = deobfuscate.Restorer(deobfuscate.log_probabilities(deobfuscate.character_counts(docs)))
+    for join in "-_":
+        assert "idiot" in restorer.words(join.join(["the", "word", "is", "mine"] * 5 + ["1d10t"] + ["and", "the", "letter"] * 5))
+    for hidden, word in (("idiiot", "idiot"), ("stuupid", "stupid"), ("letter", "letter"), ("all", "all")):
+        assert restorer.words(hidden) == [word]
+    assert restorer.spelled("the s t u p ! d here") == ["stupid"] and restorer.spelled("$ t u p 1 d") == ["stupid"]
+    assert len(restorer.words("1d10t-" * 20_000)) > 1
+
+
 def test_toxicity_on_held_out_documents(spark, odd, none):
     draw = np.random.default_rng(2)
     words = ["".join(draw.choice(list("abdeimnorst"), 4)) for _ in range(300)]
