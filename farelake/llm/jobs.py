@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm import exact_dedup as exact
-from farelake.llm import language, mixing, neighbours, packing, secret_scan, sharding, simhash, surrogates, toxicity
+from farelake.llm import language, mixing, neighbours, packing, secret_scan, sharding, simhash, surrogates, toxicity, vector_dedup
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,8 @@ def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to near copies of its label, and the group they form."""
+    return vector_dedup.linked_vectors(table(spark, data_dir, "embeddings"))
