@@ -28,6 +28,9 @@ from farelake.plans.store import VersionedTable
 from farelake.plans.summary_state import SummaryState
 from farelake.session import new_run_folder
 from farelake.sources.html_blocks import card_like, fallback_blocks, html_blocks
+from farelake.streaming.alerts import run_alerts
+from farelake.streaming.ingest import run_ingest
+from farelake.streaming.replay import land_by_arrival
 
 
 # --- airports and routes ---------------------------------------------------------
@@ -69,6 +72,41 @@ def observation_append_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_report(inp.t.fare_observations, inp.history)
 
 
+# --- streams ---------------------------------------------------------------------
+
+# a stream over an existing table is stopped and started again this often
+STREAM_STEPS, FILES_PER_BATCH = 4, 16
+
+
+def _streamed(spark: SparkSession, data_dir: str, name: str) -> tuple[HistoryStore, SummaryState]:
+    """History and summary after the observations streamed in, each run resuming from the last one's checkpoint."""
+    inp = Inputs(spark, data_dir)
+    folder, rows = new_run_folder(spark, name), inp.t.fare_observations
+    store, state = HistoryStore(spark, folder), SummaryState(spark, folder, inp.distances)
+    for _ in land_by_arrival(rows, f"{folder}/landing", STREAM_STEPS):
+        run_ingest(spark, f"{folder}/landing/*", rows.schema, store, f"{folder}/checkpoint", state, FILES_PER_BATCH)
+    return store, state
+
+
+def observation_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history that streaming ingestion leaves; the summary is refreshed after each micro-batch."""
+    return _streamed(spark, data_dir, "observation_stream_ingest")[0].read()
+
+
+def summary_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route summary as last published while the observations streamed in."""
+    return _streamed(spark, data_dir, "summary_stream_refresh")[1].read_summary()
+
+
+def new_low_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each observation below every earlier one of its route and travel date."""
+    rows = Inputs(spark, data_dir).t.fare_observations
+    folder = new_run_folder(spark, "new_low_alerts")
+    for _ in land_by_arrival(rows, f"{folder}/landing", STREAM_STEPS):
+        run_alerts(spark, f"{folder}/landing/*", rows.schema, f"{folder}/alerts", f"{folder}/checkpoint")
+    return spark.read.parquet(f"{folder}/alerts")
+
+
 # --- views and analytics ---------------------------------------------------------
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
