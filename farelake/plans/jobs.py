@@ -8,6 +8,8 @@ wrote, read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from farelake.operators.history import HISTORY_COLUMNS, append_report
 from farelake.plans.context import Inputs
 from farelake.plans.daily import run_daily
 from farelake.plans.discovery_run import discovery_frames, run_discovery, upsert_source
+from farelake.plans.forecast import FareModel, default_cutoff
 from farelake.plans.history_store import HistoryStore
 from farelake.plans.store import VersionedTable
 from farelake.plans.summary_state import SummaryState
@@ -169,6 +172,22 @@ def health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.health_check(Inputs(spark, data_dir).t.scrape_runs)
 
 
+def fare_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Later fares beside the price that a model of all fares up to `cutoff` expects for them.
+
+    `cutoff` is two weeks before the last scrape day if not given. The model stays in the run's folder.
+    """
+    inp = Inputs(spark, data_dir)
+    folder = new_run_folder(spark, "fare_forecast")
+    columns = ["obs_id", "route_code", "airline", "travel_date", "scraped_date", "price_inr"]
+    inp.history.select(*columns).write.parquet(f"{folder}/prices")
+    prices = spark.read.parquet(f"{folder}/prices")
+    last = F.lit(cutoff or default_cutoff(prices)).cast("date")
+    model = FareModel(VersionedTable(spark, f"{folder}/model"))
+    model.learn(prices.where(F.col("scraped_date") <= last), inp.distances, f"{folder}/fit")
+    return model.forecast(prices.where(F.col("scraped_date") > last), inp.distances)
+
+
 # --- route summary ---------------------------------------------------------------
 
 def route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
