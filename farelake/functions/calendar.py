@@ -37,3 +37,8 @@ def tier(lead: Column) -> Column:
     return (F.when(lead <= 30, F.lit("daily"))
             .when(lead <= 60, F.lit("3-day"))
             .otherwise(F.lit("weekly")))
+
+
+def run_day(at: Column) -> Column:
+    """The calendar day at UTC+05:30, where the nightly runs are counted (sessions run in UTC)."""
+    return F.to_date(at + F.expr("INTERVAL '05:30' HOUR TO MINUTE"))

@@ -34,8 +34,8 @@ def with_scrape_day(observations: DataFrame) -> DataFrame:
 
 def quarantine_reason(df: DataFrame) -> Column:
     """Why a landed row may not enter the history, or null when it may."""
-    return (F.when(F.col("price_inr").isNull() | (F.col("price_inr") <= 0), F.lit("price_positive"))
-            .when(F.col("duration_minutes") <= 0, F.lit("duration_positive")))
+    return (F.when(F.col("price_inr").isNull() | (F.col("price_inr") <= 0), F.lit("price"))
+            .when(F.col("duration_minutes") <= 0, F.lit("duration")))
 
 
 def first_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFrame:

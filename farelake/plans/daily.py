@@ -1,28 +1,27 @@
-"""One daily run: result pages -> snapshot rows -> history -> summary -> run log."""
+"""The daily run: result pages -> snapshot rows -> history -> summary -> run log; one night or many."""
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from farelake.functions.calendar import run_day
 from farelake.operators import cards
-from farelake.operators.history import scrape_day
+from farelake.operators.history import quarantine_reason, scrape_day
 from farelake.plans.context import Inputs
-from farelake.plans.history_store import HistoryStore
-from farelake.plans.store import PartitionedTable
+from farelake.plans.history_store import AppendResult, HistoryStore
+from farelake.plans.quarantine import CANDIDATE, CARD
+from farelake.plans.run_log import Outcome, RunLog
 from farelake.plans.summary_state import SummaryState
 
-MAX_ERROR_CHARS = 500
-
 BATCH_COLUMNS = ["page_id", "route_code", "from_iata", "to_iata", "from_city", "to_city", "airline",
                  "travel_date", "scraped_at", "scraped_date", "days_before_travel", "price_inr",
                  "departure_time", "arrival_time", "duration_minutes", "stops", "layover_airport",
                  "co2_kg", "co2_vs_avg", "trip_type"]
+# of candidates with one key, the one fetched first stays
+ORDER = ["scraped_at", "page_id"]
 
 
 def daily_pages(inp: Inputs) -> DataFrame:
@@ -53,75 +52,89 @@ def snapshot_candidates(inp: Inputs, screened: DataFrame | None = None) -> DataF
         F.col("block_id").alias("obs_id"))
 
 
+def read_pages(spark: SparkSession, inp: Inputs, store: HistoryStore, folder: str) -> DataFrame:
+    """Candidates of all daily pages with their run_date, written once; what can't be used goes to the quarantine.
+
+    Whether a card or candidate is sound doesn't depend on the history, so many nights can share one reading.
+    """
+    screened_blocks(inp).write.parquet(f"{folder}/cards")
+    screened = spark.read.parquet(f"{folder}/cards")
+    fetched = daily_pages(inp).select("page_id", "fetched_at")
+    store.quarantine.add(screened.where(F.col("reason").isNotNull()).select("block_id", "page_id", "reason").join(fetched, "page_id"),
+                         CARD, F.col("block_id"), F.col("fetched_at"), ("page_id",))
+    rows = snapshot_candidates(inp, screened)
+    rows.withColumns({"reason": quarantine_reason(rows), "run_date": run_day(F.col("scraped_at"))}).write.parquet(f"{folder}/candidates")
+    found = spark.read.parquet(f"{folder}/candidates")
+    store.quarantine.add(found.where(F.col("reason").isNotNull()), CANDIDATE, F.concat_ws(" ", "page_id", "airline"), F.col("scraped_at"),
+                         ("route_code", "travel_date", "price_inr", "duration_minutes"))
+    return found.where(F.col("reason").isNull()).drop("reason")
+
+
+def search_counts(inp: Inputs, *by: str) -> DataFrame:
+    """Routes searched and searches that failed among the daily searches of configured routes."""
+    configured = inp.config.select("route_code", F.lit(True).alias("_set"))
+    refused = F.col("_set") & (F.col("http_status").isNull() | (F.col("http_status") != 200))
+    return (inp.searches("daily").withColumn("run_date", run_day(F.col("fetched_at"))).join(configured, "route_code", "left")
+            .groupBy(*by).agg(F.count_distinct(F.when(F.col("_set"), F.col("route_code"))).cast("int").alias("routes"),
+                              F.count_if(refused).alias("failed")))
+
+
 @dataclass
 class DailyRun:
     appended: DataFrame
     log_row: DataFrame
 
 
-def run_daily(spark: SparkSession, inp: Inputs, store: HistoryStore, state: SummaryState,
-              run_folder: str, run_time: Column | None = None) -> DailyRun:
-    """Run the daily batch against `store`; returns the appended rows and the log row.
-
-    The run log lies beside the history and gets a row for every run. A run that breaks off is logged as
-    failed with its error, which is then raised again.
-    """
-    started = time.time()
-    run_at = spark.sql("SELECT current_timestamp() AS t").first().t
-    runs = PartitionedTable(spark, f"{store.root}/run_log", "run_date")
-    outcome = {"status": "failed", "error": None, "routes": 0, "written": 0}
-
-    def log() -> DataFrame:
-        error = outcome["error"] and outcome["error"][:MAX_ERROR_CHARS]
-        row = (run_at, outcome["written"], outcome["routes"], round(time.time() - started, 2), outcome["status"], error)
-        rows = spark.createDataFrame([row], "run_at timestamp, rows_written int, routes_scraped int, "
-                                            "duration_sec double, status string, error_msg string")
-        rows = rows.withColumn("duration_sec", F.col("duration_sec").cast("decimal(8,2)"))
-        runs.append(rows.withColumn("run_date", F.to_date("run_at")))
-        return rows
-
-    try:
-        appended = _run_batch(spark, inp, store, state, run_folder, run_time, outcome)
-    except Exception as error:
-        outcome |= {"status": "failed", "error": str(error) or type(error).__name__}
-        log()
-        raise
-    return DailyRun(appended=appended, log_row=log())
-
-
-def _run_batch(spark: SparkSession, inp: Inputs, store: HistoryStore, state: SummaryState, run_folder: str,
-               run_time: Column | None, outcome: dict) -> DataFrame:
-    """The batch itself; fills `outcome` and returns the appended rows."""
-    if inp.config.isEmpty():
-        outcome |= {"error": "no route is configured"}
-        return spark.createDataFrame([], staged_schema(spark, inp))
-    refused = F.col("http_status").isNull() | (F.col("http_status") != 200)
-    counts = (inp.searches("daily").join(inp.config.select("route_code"), "route_code", "left_semi")
-              .agg(F.count_distinct("route_code").alias("routes"), F.count(F.when(refused, 1)).alias("failed")).first())
-    outcome["routes"] = int(counts.routes)
-    # screened once, used for both the rejected-card quarantine and the candidates
-    screened = screened_blocks(inp).persist(StorageLevel.MEMORY_AND_DISK)
-    candidates = snapshot_candidates(inp, screened).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _quarantine_cards(screened, f"{run_folder}/rejected_cards")
-        result = store.append_rows(candidates, [F.col("scraped_at").asc(), F.col("page_id").asc()],
-                                   stage_path=f"{run_folder}/appended", extra=("page_id",))
-    finally:
-        candidates.unpersist()
-        screened.unpersist()
-    outcome["written"] = int(result.written)
+def _append(store: HistoryStore, state: SummaryState, rows: DataFrame, days: list, counts, outcome: Outcome,
+            run_time: Column | None, stage_path: str | None = None) -> AppendResult:
+    """One run's candidates into the history, and the summary after it."""
+    result = AppendResult(days=days)
+    store.append_valid(rows, result, [F.col(c) for c in ORDER], stage_path, ("page_id",))
     state.refresh_days(store, result.days, run_time)
-    outcome["status"] = "partial" if counts.failed else "ok"
+    outcome.rows_written, outcome.routes_scraped = result.written, counts.routes
     if counts.failed:
-        outcome["error"] = f"{counts.failed} searches timed out or were refused"
-    return result.staged.select(*BATCH_COLUMNS)
-
-
-def staged_schema(spark: SparkSession, inp: Inputs) -> T.StructType:
-    return snapshot_candidates(inp).select(*BATCH_COLUMNS).schema
+        outcome.status, outcome.error_msg = "partial", f"{counts.failed} searches timed out or were refused"
+    return result
 
 
-def _quarantine_cards(screened: DataFrame, path: str) -> None:
-    """Rejected blocks of the day's daily pages, with the failed rule."""
-    rejected = screened.where(F.col("reason").isNotNull()).select("block_id", "page_id", "reason")
-    rejected.write.mode("errorifexists").parquet(path)
+def run_daily(spark: SparkSession, inp: Inputs, store: HistoryStore, state: SummaryState,
+              run_folder: str, run_time: Column | None = None) -> DailyRun:
+    """One run over all daily pages against `store`; returns the appended rows and the log row."""
+    log = RunLog(spark, store.root)
+    with log.run() as (run_id, outcome):
+        if inp.config.isEmpty():
+            outcome.status, outcome.error_msg = "failed", "no route is configured"
+            appended = spark.createDataFrame([], snapshot_candidates(inp).select(*BATCH_COLUMNS).schema)
+        else:
+            rows = read_pages(spark, inp, store, run_folder)
+            days = sorted(r.scraped_date for r in rows.select("scraped_date").distinct().collect())
+            result = _append(store, state, rows, days, search_counts(inp).first(), outcome, run_time, f"{run_folder}/appended")
+            appended = result.staged.select(*BATCH_COLUMNS)
+    return DailyRun(appended=appended, log_row=log.read().where(F.col("run_id") == run_id))
+
+
+def replay(spark: SparkSession, inp: Inputs, store: HistoryStore, state: SummaryState, run_folder: str) -> DataFrame:
+    """The daily run for each night that has searches, in order, each on the history that the last one left.
+
+    Returns the log rows of these runs. A second replay on the same store appends nothing and logs its own rows.
+    The pages are read once for all nights; a night then opens only its own candidates and days.
+    """
+    log, ids = RunLog(spark, store.root), []
+    configured = not inp.config.isEmpty()
+    candidates = read_pages(spark, inp, store, run_folder) if configured else None
+    days = {}
+    if configured:
+        candidates.sortWithinPartitions("run_date").write.partitionBy("run_date").parquet(f"{run_folder}/nights")
+        # a row for each night
+        days = {r.run_date: sorted(r.days) for r in candidates.groupBy("run_date").agg(F.collect_set("scraped_date").alias("days")).collect()}
+    for night in search_counts(inp, "run_date").orderBy("run_date").collect():
+        with log.run(night.run_date) as (run_id, outcome):
+            ids.append(run_id)
+            if not configured:
+                outcome.status, outcome.error_msg = "failed", "no route is configured"
+            else:
+                rows = candidates.limit(0)
+                if night.run_date in days:
+                    rows = spark.read.schema(candidates.schema).parquet(f"{run_folder}/nights/run_date={night.run_date}")
+                _append(store, state, rows, days.get(night.run_date, []), night, outcome, None)
+    return log.read().where(F.col("run_id").isin(ids))

@@ -23,7 +23,7 @@ from farelake.operators import summary as sm
 from farelake.operators import trips, views
 from farelake.operators.history import HISTORY_COLUMNS, append_report
 from farelake.plans.context import Inputs
-from farelake.plans.daily import run_daily
+from farelake.plans.daily import DailyRun, read_pages, replay, run_daily
 from farelake.plans.discovery_run import discovery_frames, run_discovery, upsert_source
 from farelake.plans.forecast import FareModel, default_cutoff
 from farelake.plans.history_store import HistoryStore
@@ -224,7 +224,7 @@ def route_airline_daily_partials(spark: SparkSession, data_dir: str) -> DataFram
     store = HistoryStore(spark, folder)
     store.append_observations(inp.t.fare_observations)
     state = SummaryState(spark, folder, inp.distances)
-    state.partials.replace_partitions(sm.daily_partials(store.table.read()))
+    state.compute(store, store.days())
     return state.read_partials()
 
 
@@ -308,13 +308,18 @@ def best_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- runs ------------------------------------------------------------------------
 
-def _daily(spark: SparkSession, data_dir: str):
-    inp = Inputs(spark, data_dir)
-    folder = new_run_folder(spark, "daily_fare_batch")
+def _filled_store(spark: SparkSession, name: str, inp: Inputs) -> tuple[str, HistoryStore]:
+    """A new store whose history holds the landed observations."""
+    folder = new_run_folder(spark, name)
     store = HistoryStore(spark, folder)
     store.append_observations(inp.t.fare_observations)
-    state = SummaryState(spark, folder, inp.distances)
-    return run_daily(spark, inp, store, state, folder)
+    return folder, store
+
+
+def _daily(spark: SparkSession, data_dir: str) -> DailyRun:
+    inp = Inputs(spark, data_dir)
+    folder, store = _filled_store(spark, "daily_fare_batch", inp)
+    return run_daily(spark, inp, store, SummaryState(spark, folder, inp.distances), folder)
 
 
 def daily_fare_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +327,33 @@ def daily_fare_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_log_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _daily(spark, data_dir).log_row
+    return _daily(spark, data_dir).log_row.select("run_at", "rows_written", "routes_scraped", "duration_sec", "status", "error_msg")
+
+
+def daily_run_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after the daily job was replayed for each night with searches, on a growing history."""
+    inp = Inputs(spark, data_dir)
+    folder, store = _filled_store(spark, "daily_run_backfill", inp)
+    runs = replay(spark, inp, store, SummaryState(spark, folder, inp.distances), folder)
+    return runs.select("run_date", "rows_written", "routes_scraped", "status")
+
+
+def daily_summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published summary after a daily run: all routes are current, and what was published before is kept."""
+    inp = Inputs(spark, data_dir)
+    folder, store = _filled_store(spark, "daily_summary_publish", inp)
+    state = SummaryState(spark, folder, inp.distances, keep_published=True)
+    state.summary.publish(inp.t.route_summary_prev.select(*sm.SUMMARY_COLUMNS))
+    run_daily(spark, inp, store, state, folder)
+    return state.read_summary()
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the history and the reading of daily pages turned away, counted per night, source and reason."""
+    inp = Inputs(spark, data_dir)
+    folder, store = _filled_store(spark, "quarantine_report", inp)
+    read_pages(spark, inp, store, folder)
+    return store.quarantine.report()
 
 
 # --- trips and new airports --------------------------------------------------------

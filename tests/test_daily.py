@@ -1,14 +1,20 @@
 """The daily run: snapshot rows from result pages, idempotent append, summary refresh, run log."""
 
+import datetime as dt
 import tempfile
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.operators.history import SNAPSHOT_KEY, history_of
-from farelake.operators.summary import route_summary
+from farelake.operators.quality import run_log_rules
+from farelake.operators.summary import merge_summary, route_summary
+from farelake.plans import jobs
 from farelake.plans.context import Inputs
-from farelake.plans.daily import BATCH_COLUMNS, run_daily, snapshot_candidates
+from farelake.plans.daily import BATCH_COLUMNS, replay, run_daily, snapshot_candidates
 from farelake.plans.history_store import HistoryStore
+from farelake.plans.run_log import RunLog
 from farelake.plans.summary_state import SummaryState
 
 
@@ -94,4 +100,74 @@ def test_a_run_that_breaks_off_is_logged(spark, sf001, scratch):
     with pytest.raises(RuntimeError, match="full"):
         run_daily(spark, inp, store, state, tempfile.mkdtemp(prefix="daily-", dir=scratch))
     log = spark.read.parquet(f"{scratch}/run_log").collect()
-    assert [(r.status, r.error_msg) for r in log] == [("failed", "summary folder is full")]
+    # its rows are in the history, but a failed run counts none
+    assert [(r.status, r.error_msg, r.rows_written, r.routes_scraped) for r in log] == [("failed", "summary folder is full", 0, 0)]
+    assert run_log_rules(RunLog(spark, scratch).read()).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def two_replays(spark, sf001, tmp_path_factory):
+    """A store after all nights were replayed, once and once more."""
+    inp, folder = Inputs(spark, sf001), str(tmp_path_factory.mktemp("replay"))
+    store, state = _store_with_history(spark, inp, folder)
+    before = store.read().count()
+    logs = [replay(spark, inp, store, state, f"{folder}/run{i}").collect() for i in range(2)]
+    return inp, store, state, before, logs
+
+
+def test_replayed_nights_add_up_to_one_large_run(spark, sf001, two_replays):
+    inp, store, state, before, (first, second) = two_replays
+    once = jobs.daily_fare_batch(spark, sf001)
+    assert sum(r.rows_written for r in first) == once.count() == store.read().count() - before
+    added = store.read().join(once.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
+    columns = [c for c in BATCH_COLUMNS if c != "page_id"]
+    assert added.select(*columns).exceptAll(once.select(*columns)).isEmpty()
+    assert all(r.rows_written == 0 for r in second) and len(second) == len(first)
+    assert RunLog(spark, store.root).read().count() == 2 * len(first)
+
+
+def test_each_night_is_logged(two_replays):
+    inp, _, _, _, (first, _) = two_replays
+    configured = {r.route_code for r in inp.config.select("route_code").collect()}
+    nights = {}
+    for r in inp.t.searches.where("purpose = 'daily'").collect():
+        routes, failed = nights.setdefault((r.fetched_at + dt.timedelta(hours=5, minutes=30)).date(), (set(), []))
+        if r.route_code in configured:
+            routes.add(r.route_code)
+            failed.append(r.http_status != 200)
+    assert {r.run_date: (r.routes_scraped, r.status) for r in first} == {
+        day: (len(routes), "partial" if any(failed) else "ok") for day, (routes, failed) in nights.items()}
+    assert all(r.run_at is not None and (r.error_msg is None) == (r.status == "ok") for r in first)
+
+
+def test_summary_after_the_replay_covers_the_whole_history(two_replays):
+    inp, store, state, *_ = two_replays
+    full, published = (df.drop("last_updated") for df in (route_summary(store.read(), inp.distances), state.read_summary()))
+    assert published.exceptAll(full).isEmpty() and full.exceptAll(published).isEmpty()
+
+
+def test_quarantine_takes_each_rejection_once(spark, sf001, two_replays):
+    """After two replays the report is that of a single reading, and equals plain counts."""
+    inp, store, *_ = two_replays
+    report = {(r.run_date, r.source, r.reason): r.rows for r in store.quarantine.report().collect()}
+    assert report == {(r.run_date, r.source, r.reason): r.rows for r in jobs.quarantine_report(spark, sf001).collect()}
+    pages = {r.page_id: r.fetched_at for r in inp.searches("daily", ok_only=True).collect()}
+    night = lambda at: (at + dt.timedelta(hours=5, minutes=30)).date()
+    want = Counter((night(pages[r.page_id]), "card", r.reason) for r in inp.screened.collect() if r.reason and r.page_id in pages)
+    bad = {(r.obs_id, night(r.scraped_at), "duration" if r.price_inr and r.price_inr > 0 else "price") for r in
+           inp.t.fare_observations.where("price_inr <= 0 or duration_minutes <= 0").collect()}
+    want += Counter((day, "observation", reason) for _, day, reason in bad)
+    want += Counter((night(r.scraped_at), "candidate", "duration" if r.price_inr and r.price_inr > 0 else "price")
+                    for r in snapshot_candidates(inp).where("price_inr is null or price_inr <= 0 or duration_minutes <= 0").collect())
+    assert report == want
+
+
+def test_published_summary_keeps_what_was_published(spark, sf001):
+    inp = Inputs(spark, sf001)
+    history = jobs.observation_append(spark, sf001).unionByName(jobs.daily_fare_batch(spark, sf001), allowMissingColumns=True)
+    want = merge_summary(inp.t.route_summary_prev, route_summary(history, inp.distances, F.lit(None).cast("timestamp")))
+    got = jobs.daily_summary_publish(spark, sf001)
+    stale = inp.t.route_summary_prev.select("route_code", "last_updated")
+    kept = got.join(stale, ["route_code", "last_updated"], "left_semi").select("route_code")
+    assert got.drop("last_updated").exceptAll(want.drop("last_updated")).isEmpty() and got.count() == want.count()
+    assert kept.exceptAll(want.where("last_updated is not null").select("route_code")).isEmpty() and not kept.isEmpty()

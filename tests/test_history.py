@@ -53,7 +53,9 @@ def test_append_twice_adds_nothing(spark, scratch):
     again = store.append_observations(obs)
     assert again.written == 0
     assert store.read().count() == 4
-    assert sorted(r.reason for r in store.quarantine.read().collect()) == ["duration_positive", "price_positive"]
+    # each rejection is kept once, with its reason
+    assert sorted((r.source, r.item, r.reason) for r in store.quarantine.table.read().collect()) == [
+        ("observation", "3", "price"), ("observation", "4", "duration")]
 
 
 def test_batches_by_ingest_day_equal_one_batch(spark, sf001, scratch):

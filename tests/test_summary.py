@@ -12,7 +12,7 @@ from farelake.operators.airports import load_airports, route_distances
 from farelake.operators.history import history_of
 from farelake.plans.history_store import HistoryStore
 from farelake.plans.store import VersionedTable
-from farelake.plans.summary_state import SummaryState
+from farelake.plans.summary_state import SPANS, SummaryState
 from farelake.sources.tables import read_table
 
 
@@ -77,6 +77,25 @@ def test_refresh_also_covers_days_without_partials(spark, sf001, scratch):
     assert _same(state.read_summary(), sm.route_summary(history_of(obs), dist, none))
 
 
+def test_spans_add_up_in_any_order_of_days(spark, sf001, scratch):
+    obs, dist = _inputs(spark, sf001)
+    obs = obs.where(F.col("scraped_at") < F.lit("2026-03-25").cast("timestamp"))
+    store = HistoryStore(spark, scratch)
+    store.append_observations(obs)
+    state, none, days = SummaryState(spark, scratch, dist), F.lit(None).cast("timestamp"), store.days()
+    for part in (days[9::3], days[::7], days[1::2], days):
+        state.compute(store, part)
+    assert state.processed_days() == days
+    state.publish(none)
+    assert _same(state.read_summary(), sm.route_summary(history_of(obs), dist, none))
+    assert _same(state.read_partials(), sm.daily_partials(store.read()).select(*sm.PARTIAL_COLUMNS))
+    # every size of span holds each row once, and a summary reads the longest only
+    for size in SPANS:
+        spans = state.partials.read_partitions([s for s in state.partials.partition_values() if s.startswith(f"span{size}-")])
+        assert spans.agg(F.sum("n")).first()[0] == store.read().count()
+    assert len([s for s in state.partials.partition_values() if s.startswith(f"span{SPANS[-1]}-")]) <= 2
+
+
 def test_merge_keeps_sticky_columns_and_unmatched_routes(spark, sf001):
     obs, dist = _inputs(spark, sf001)
     prev = read_table(spark, sf001, "route_summary_prev")
