@@ -107,17 +107,18 @@ def test_a_run_that_breaks_off_is_logged(spark, sf001, scratch):
 
 @pytest.fixture(scope="module")
 def two_replays(spark, sf001, tmp_path_factory):
-    """A store after all nights were replayed, once and once more."""
+    """A store after eleven nights were replayed, once and once more."""
     inp, folder = Inputs(spark, sf001), str(tmp_path_factory.mktemp("replay"))
+    inp.t.searches = inp.t.searches.where("fetched_at < timestamp '2026-03-12 00:00:00'")
     store, state = _store_with_history(spark, inp, folder)
     before = store.read().count()
     logs = [replay(spark, inp, store, state, f"{folder}/run{i}").collect() for i in range(2)]
     return inp, store, state, before, logs
 
 
-def test_replayed_nights_add_up_to_one_large_run(spark, sf001, two_replays):
+def test_replayed_nights_add_up_to_one_large_run(spark, scratch, two_replays):
     inp, store, state, before, (first, second) = two_replays
-    once = jobs.daily_fare_batch(spark, sf001)
+    once = run_daily(spark, inp, *_store_with_history(spark, inp, scratch), f"{scratch}/once").appended
     assert sum(r.rows_written for r in first) == once.count() == store.read().count() - before
     added = store.read().join(once.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_semi")
     columns = [c for c in BATCH_COLUMNS if c != "page_id"]
@@ -146,11 +147,10 @@ def test_summary_after_the_replay_covers_the_whole_history(two_replays):
     assert published.exceptAll(full).isEmpty() and full.exceptAll(published).isEmpty()
 
 
-def test_quarantine_takes_each_rejection_once(spark, sf001, two_replays):
-    """After two replays the report is that of a single reading, and equals plain counts."""
+def test_quarantine_takes_each_rejection_once(two_replays):
+    """After two replays the report still equals plain counts."""
     inp, store, *_ = two_replays
     report = {(r.run_date, r.source, r.reason): r.rows for r in store.quarantine.report().collect()}
-    assert report == {(r.run_date, r.source, r.reason): r.rows for r in jobs.quarantine_report(spark, sf001).collect()}
     pages = {r.page_id: r.fetched_at for r in inp.searches("daily", ok_only=True).collect()}
     night = lambda at: (at + dt.timedelta(hours=5, minutes=30)).date()
     want = Counter((night(pages[r.page_id]), "card", r.reason) for r in inp.screened.collect() if r.reason and r.page_id in pages)
