@@ -15,8 +15,8 @@ from farelake.llm.common import written
 
 #: About this many documents are learned from in each language.
 SAMPLE = 4_000
-#: Pieces of the vocabulary longer than this are not used; words are cut after so many letters.
-LONGEST_PIECE, LONGEST_WORD = 8, 24
+#: Words of up to so many letters are scored together, longer ones with those of about their length.
+SHORT, LETTERS_AT_ONCE = 32, 1 << 18
 #: The count that every piece is given in every language.
 SMOOTHING = 0.1
 #: Words whose scores a worker remembers before it starts afresh.
@@ -34,52 +34,70 @@ def held_out(folds: int = 4, fold: int = 2) -> Column:
 
 def words_of(text: str | None) -> list[str]:
     """Runs of letters in lower case, with a mark where a word begins."""
-    found = ["▁" + w for w in WORD.findall((text or "").lower())]
-    if found and max(map(len, found)) > LONGEST_WORD:
-        found = [w[i:i + LONGEST_WORD] for w in found for i in range(0, len(w), LONGEST_WORD)]
-    return found
+    found = WORD.findall((text or "").lower())
+    if not all(map(str.isalpha, found)):  # fractions and raised digits are no letters
+        found = "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+    return ["▁" + w for w in found]
 
 
-def _points(words: list[str]) -> np.ndarray:
-    """Code points, a word a row, filled up with zeros."""
-    return np.array(words, f"<U{LONGEST_WORD}").view("<u4").reshape(len(words), LONGEST_WORD).astype("u8")
+def alike(words: list[str]) -> Iterator[np.ndarray]:
+    """The words in groups of similar length and bounded size, so that one long word doesn't widen all rows."""
+    lengths = np.array([len(w) for w in words])
+    kinds = np.ceil(np.log2(np.maximum(lengths, SHORT)))
+    for kind in np.unique(kinds):
+        same = np.flatnonzero(kinds == kind)
+        each = max(1, int(LETTERS_AT_ONCE / 2 ** kind))
+        yield from (same[i:i + each] for i in range(0, len(same), each))
 
 
 class Pieces:
     """The pieces of the vocabulary, found by a hash of their code points."""
 
     def __init__(self, pieces: list[str]):
-        usable = {p.lower() for p in pieces if 0 < len(p) <= LONGEST_PIECE and p.strip("▁").isalpha() or p == "▁"}
-        self.names = sorted(usable)
-        points = _points(self.names)
-        h = np.zeros(len(points), "u8")
-        for k in range(LONGEST_PIECE):
-            h = np.where(points[:, k] > 0, (h ^ points[:, k]) * _BASE + np.uint64(1), h)
+        self.names = sorted({p.lower() for p in pieces if p.strip("▁").isalpha() or p == "▁"})
+        self.longest = max(map(len, self.names), default=0)
+        h = np.zeros(len(self.names), "u8")
+        for i, name in enumerate(self.names):
+            for c in name:
+                h[i:i + 1] = self._step(h[i:i + 1], np.array([ord(c)], "u8"))
         order = np.argsort(h)
         self.keys, self.ids = h[order], order.astype(np.int32)
         self.used = np.zeros(1 << _BITS, bool)
         self.used[self._slot(h)] = True
 
+    @staticmethod
+    def _step(h: np.ndarray, points: np.ndarray) -> np.ndarray:
+        return (h ^ points) * _BASE + np.uint64(1)
+
     @staticmethod
     def _slot(h: np.ndarray) -> np.ndarray:
         return ((h * _SPREAD) >> np.uint64(64 - _BITS)).astype(np.int64)
 
     def cuts(self, words: list[str]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
         """(start, end, words, pieces): which words have a piece there, for all places in order of their end."""
-        points = _points(words)
-        found: dict[tuple[int, int], tuple] = {}
-        for start in range(LONGEST_WORD):
-            h, rows = np.zeros(len(words), "u8"), np.arange(len(words))
-            for end in range(start + 1, min(start + LONGEST_PIECE, LONGEST_WORD) + 1):
-                p = points[rows, end - 1]
-                rows, h, p = rows[p > 0], h[p > 0], p[p > 0]
-                h = (h ^ p) * _BASE + np.uint64(1)
-                maybe = np.flatnonzero(self.used[self._slot(h)])
-                at = np.minimum(np.searchsorted(self.keys, h[maybe]), len(self.keys) - 1)
-                hit = self.keys[at] == h[maybe]
-                found[end, start] = rows[maybe[hit]], self.ids[at[hit]]
-        for end, start in sorted(found):
-            yield start, end, *found[end, start]
+        flat = np.frombuffer(("\0".join(words) + "\0" * (self.longest + 1)).encode("utf-32-le", "surrogatepass"), "<u4").astype("u8")
+        lengths = np.array([len(w) + 1 for w in words])
+        word = np.repeat(np.arange(len(words)), lengths)
+        place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        at, found = np.flatnonzero(flat[:len(word)]), []
+        h = np.zeros(len(at), "u8")
+        for size in range(1, self.longest + 1):
+            points = flat[at + size - 1]
+            inside = points > 0
+            at, h = at[inside], self._step(h[inside], points[inside])
+            maybe = np.flatnonzero(self.used[self._slot(h)])
+            key = np.minimum(np.searchsorted(self.keys, h[maybe]), len(self.keys) - 1)
+            hit = self.keys[key] == h[maybe]
+            found.append((at[maybe[hit]], np.full(hit.sum(), size), self.ids[key[hit]]))
+        if not found:
+            return
+        starts, sizes, ids = map(np.concatenate, zip(*found))
+        ends = place[starts] + sizes
+        order = np.lexsort((-sizes, ends))
+        starts, sizes, ids, ends = starts[order], sizes[order], ids[order], ends[order]
+        edges = np.flatnonzero(np.r_[True, (ends[1:] != ends[:-1]) | (sizes[1:] != sizes[:-1])][:len(ends)])
+        for a, b in zip(edges, np.r_[edges[1:], len(ends)]):
+            yield int(ends[a] - sizes[a]), int(ends[a]), word[starts[a:b]], ids[a:b]
 
 
 class Model:
@@ -96,21 +114,35 @@ class Model:
 
         A letter that no piece covers counts as a piece that is equally rare in all languages.
         """
-        if not words:
-            return np.zeros((0, len(self.languages)), np.float32)
-        total = np.zeros((LONGEST_WORD + 1, len(words), len(self.languages)))
-        total[0] = 1
-        points = _points(words)
-        lengths = (points > 0).sum(axis=1)
-        last = 0
+        scores = np.zeros((len(words), len(self.languages)), np.float32)
+        for same in alike(words):
+            scores[same] = self._scores([words[i] for i in same])
+        return scores
+
+    def _scores(self, words: list[str]) -> np.ndarray:
+        lengths = np.array([len(w) for w in words])
+        total = np.zeros((lengths.max() + 1, len(words), len(self.languages)))
+        total[0], done, scale = 1, 0, np.zeros(total.shape[1:])
+        out = np.zeros(total.shape[1:])
+
+        def finish(end: int) -> None:
+            """Closes the places before `end`; sums are scaled now and then, so that long words don't vanish."""
+            nonlocal done
+            while done < end:
+                done += 1
+                total[done] += total[done - 1] * 1e-9
+                whole = lengths == done
+                out[whole] = np.log(total[done, whole] + 1e-300) + scale[whole]
+                if done % 16 == 0:
+                    factor = np.maximum(total[done], 1e-300)
+                    total[max(0, done - self.pieces.longest):done + 1] /= factor
+                    scale[:] += np.log(factor)
+
         for start, end, rows, ids in self.pieces.cuts(words):
-            if end != last:
-                if end > 1:
-                    total[end - 1] += total[end - 2] * 1e-9
-                last = end
+            finish(end - 1)
             total[end, rows] += total[start, rows] * self.p[ids]
-        total[LONGEST_WORD] += total[LONGEST_WORD - 1] * 1e-9
-        return np.log(total[lengths, np.arange(len(words))] + 1e-300).astype(np.float32)
+        finish(len(total) - 1)
+        return out
 
 
 def read_pieces(path: str) -> list[str]:
@@ -154,26 +186,32 @@ def fit(docs: DataFrame, vocabulary: str, sample: int = SAMPLE) -> Model:
 
 
 def _expected(words: DataFrame, model: Model) -> Model:
-    """One round: how often each piece is expected in the words, under the present probabilities."""
+    """One round: how often each piece is expected in the words, under the present probabilities.
+
+    A word so long that its probability is below what a double holds adds nothing.
+    """
     of = {lang: k for k, lang in enumerate(model.languages)}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = np.zeros(model.p.shape)
         for batch in batches:
             for lang, part in batch.groupby("lang"):
-                k, n, w = of[lang], part["n"].to_numpy(float), part["word"].tolist()
-                lengths, p = np.array([len(x) for x in w]), model.p[:, k]
-                cuts = list(model.pieces.cuts(w))
-                ahead, after = np.zeros((2, LONGEST_WORD + 1, len(w)))
-                ahead[0], after[lengths, np.arange(len(w))] = 1, 1
-                for start, end, rows, ids in cuts:
-                    ahead[end, rows] += ahead[start, rows] * p[ids]
-                for start, end, rows, ids in sorted(cuts, key=lambda c: -c[0]):
-                    after[start, rows] += after[end, rows] * p[ids]
-                for start, end, rows, ids in cuts:
-                    whole = after[0, rows]
-                    share = ahead[start, rows] * p[ids] * after[end, rows] / np.where(whole > 0, whole, 1)
-                    np.add.at(sums[:, k], ids, share * n[rows])
+                k, every = of[lang], part["word"].tolist()
+                p = model.p[:, k]
+                for same in alike(every):
+                    w, n = [every[i] for i in same], part["n"].to_numpy(float)[same]
+                    lengths = np.array([len(x) for x in w])
+                    cuts = list(model.pieces.cuts(w))
+                    ahead, after = np.zeros((2, lengths.max() + 1, len(w)))
+                    ahead[0], after[lengths, np.arange(len(w))] = 1, 1
+                    for start, end, rows, ids in cuts:
+                        ahead[end, rows] += ahead[start, rows] * p[ids]
+                    for start, end, rows, ids in sorted(cuts, key=lambda c: -c[0]):
+                        after[start, rows] += after[end, rows] * p[ids]
+                    for start, end, rows, ids in cuts:
+                        whole = after[0, rows]
+                        share = ahead[start, rows] * p[ids] * after[end, rows] / np.where(whole > 0, whole, 1)
+                        np.add.at(sums[:, k], ids, share * n[rows])
         piece, lang = np.nonzero(sums > 1e-3)
         yield pd.DataFrame({"piece": piece, "lang": lang, "n": sums[piece, lang]})
 

@@ -122,18 +122,17 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
-    """The mix itself: the rows of `docs`, each as often as it is taken, with their own columns.
+    """The mix itself: the rows of `docs`, each as often as it is taken, with their own columns and whole texts.
 
-    A document that is taken in part comes with that many of its first words. Rows that repeat doc_id,
-    source and text share evenly what they take together.
+    A document that is taken in part, of which a source has one at most, comes once more or not at all: the
+    larger the part, the likelier. So a source may miss its target by less than that document. Rows that repeat
+    doc_id, source and text share evenly what they take together.
     """
     shares = (mix(docs, weights, most).groupBy("doc_id", "source", "text_key")
               .agg(F.floor(F.avg("taken")).alias("taken"), F.max("size").alias("size")).filter("taken > 0")
               .select(F.struct("doc_id", "source", "text_key").alias("taker"), "taken", "size"))
     rows = packed(docs, "doc_id", "source", "text").withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
     met = rows.join(shares, F.struct("doc_id", "source", "text_key").eqNullSafe(F.col("taker")))
-    whole = met.select("row", F.explode(F.array_repeat(F.lit(0), (F.col("taken") / F.col("size")).cast("int"))))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + NOT_WHITE), F.lit(0))
-    part = met.filter("taken % size > 0").select(F.col("row").withField(
-        "text", F.array_join(F.slice(words, F.lit(1), (F.col("taken") % F.col("size")).cast("int")), "")).alias("row"))
-    return unpacked(whole.select("row").unionByName(part))
+    part = F.pmod(F.xxhash64("taker", F.lit("part")), "size") < F.col("taken") % F.col("size")
+    copies = (F.col("taken") / F.col("size")).cast("int") + part.cast("int")
+    return unpacked(met.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row"))

@@ -94,10 +94,11 @@ def _chunks(text: str) -> list[str]:
 def _plain(chunk: str) -> str:
     """The word of a chunk that is a word with a capital or a comma or full stop at its end.
 
-    The tokenizer lowers letters and always parts signs from letters, so the word's ids serve all forms.
+    The tokenizer lowers letters and parts signs from letters, so the word's ids serve all forms. A letter that
+    is lowered to more than letters, as the dotted capital I, takes the sign after it along; such chunks stay whole.
     """
     word = chunk[:-1] if chunk[-1] in ",." else chunk
-    if not word.isalpha():
+    if not word.isalpha() or not word.lower().isalpha():
         return chunk
     return word[0].lower() + word[1:] if "A" <= word[0] <= "Z" else word
 

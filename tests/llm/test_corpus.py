@@ -114,6 +114,17 @@ def test_packed_ids_are_the_tokenizers(spark, none):
     assert packing.pack(none, jobs.word_tokenizer()).isEmpty()
 
 
+def test_ids_of_any_letters_and_signs():
+    """Words with all kinds of letters before signs, against the tokenizer itself."""
+    ids = packing.chunk_ids(jobs.word_tokenizer())
+    draw = np.random.default_rng(9)
+    letters = list("aBzİıßẞÉéΣςǅŉﬁЖжاम한中ªⅣ½'’-.,,..  \n\u0307\u00a0\u2028") + [chr(c) for c in draw.integers(0x80, 0x2FFF, 300)]
+    texts = ["TARİHİ.", "Evİ, yolu", *("".join(draw.choice(letters, draw.integers(1, 12))) for _ in range(20_000))]
+    for text, got in zip(texts, ids.encode(texts), strict=True):
+        want = ids.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(got, "<u4").tolist() == want, text
+
+
 def test_targets_fill_up_in_turn(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 0), ("d", 1)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
@@ -142,7 +153,8 @@ def test_mix_meets_its_targets(spark, odd, none):
     texts = mixing.mixed_documents(docs)
     assert texts.dtypes == docs.dtypes
     words = {r.source: r.n for r in texts.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("n")).collect()}
-    assert words == {s: n for s, n in taken.items() if n}
+    assert all(abs(words[s] - n) < 37 for s, n in taken.items() if n)  # at most one text more or less
+    assert texts.exceptAll(docs.unionByName(docs).unionByName(docs)).isEmpty()  # whole texts, three times at most
     assert mixing.mix(odd).count() == len(ROWS) and mixing.mix(none).isEmpty() and mixing.mixed_documents(none).isEmpty()
 
 
@@ -208,6 +220,24 @@ def test_forward_algorithm_sums_all_segmentations():
     assert np.allclose(model.word_scores(words), np.log([total(w) for w in words]), atol=1e-4)
 
 
+def test_long_words_and_pieces_are_not_cut():
+    names = ["a", "b", "▁", "ab" * 9, "▁" + "ba" * 7]
+    pieces = language.Pieces(names)
+    model = language.Model(pieces, ["x"], np.random.default_rng(1).random((len(names), 1)), np.ones(1))
+    p = {n: float(model.p[i, 0]) for i, n in enumerate(pieces.names)}
+    words = ["▁" + "ba" * n + end for n in (3, 14, 40, 700) for end in ("", "b")]
+    for word, score in zip(words, model.word_scores(words)[:, 0]):
+        logs = [0.0]  # of the sums over all segmentations up to each letter
+        for end in range(1, len(word) + 1):
+            ways = [logs[end - len(n)] + np.log(q) for n, q in p.items() if word[:end].endswith(n)]
+            logs.append(np.logaddexp.reduce(ways))
+        assert score == pytest.approx(logs[-1], rel=1e-4, abs=1e-3)
+
+
+def test_texts_without_letters_have_no_language():
+    assert [language.words_of(t) for t in ("½ ² ① 7_", "x²y Ab", None, "Straße")] == [[], ["▁x", "▁y", "▁ab"], [], ["▁straße"]]
+
+
 def test_languages_of_held_out_documents(spark, sf01, odd, none):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     model = language.fit(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
