@@ -179,6 +179,8 @@ hist AS (SELECT DISTINCT route_code, airline, travel_date, scraped_date,
                 CAST(travel_date - scraped_date AS INTEGER) AS days_before_travel FROM landed)
 """
 
+COVERAGE_CTES = _CONFIG_SQL + _SCHEDULE_SQL + ", " + _HISTORY_KEYS_SQL
+
 # brute force: list every expected row, then match history rows one to one
 COVERAGE_BY_TIER_SQL = _CONFIG_SQL + _SCHEDULE_SQL + ", " + _HISTORY_KEYS_SQL + """
 , matched AS (

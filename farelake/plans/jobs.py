@@ -20,8 +20,9 @@ from farelake.operators import coverage as cov
 from farelake.operators import discovery as disc
 from farelake.operators import quality as dq
 from farelake.operators import summary as sm
-from farelake.operators import trips, views
+from farelake.operators import booking, outages, trips, views
 from farelake.operators.history import HISTORY_COLUMNS, append_report
+from farelake.plans import catalogue
 from farelake.plans.context import Inputs
 from farelake.plans.daily import DailyRun, read_pages, replay, run_daily
 from farelake.plans.discovery_run import discovery_frames, run_discovery, upsert_source
@@ -172,6 +173,18 @@ def health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.health_check(Inputs(spark, data_dir).t.scrape_runs)
 
 
+def buy_or_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    return booking.buy_or_wait(Inputs(spark, data_dir).history)
+
+
+def sql_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers the names for SQL users and gives the control totals of each."""
+    inp = Inputs(spark, data_dir)
+    _, store = _filled_store(spark, "sql_catalogue", inp)
+    catalogue.register(spark, store.read(), inp.airports, inp.distances, inp.t.scrape_runs)
+    return catalogue.control_totals(spark)
+
+
 def fare_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date | None = None) -> DataFrame:
     """Later fares beside the price that a model of all fares up to `cutoff` expects for them.
 
@@ -363,6 +376,11 @@ def cheapest_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.cheapest_round_trip(latest_prices(spark, data_dir))
 
 
+def self_transfer_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cheapest trips with a change made on one's own, beside the fare for the whole way."""
+    return trips.self_transfer_trips(latest_prices(spark, data_dir))
+
+
 def airport_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published route distances with those of newly listed airports added.
 
@@ -404,6 +422,10 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cov.coverage_gaps(expected_observations(spark, data_dir), inp.history)
 
 
+def coverage_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outages.coverage_outages(expected_observations(spark, data_dir), Inputs(spark, data_dir).history)
+
+
 def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return cov.search_outcomes(inp.t.searches, inp.screened)
