@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,9 +88,10 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents with surrogates for personal data.
 
-    The key comes from the setting `farelake.surrogate.key`; runs with one key agree.
+    The key comes from the setting `farelake.surrogate.key`; runs with one key agree. Without it each run draws
+    a secret key of its own.
     """
-    key = spark.conf.get("farelake.surrogate.key", "farelake").encode()
+    key = (spark.conf.get("farelake.surrogate.key", None) or secrets.token_hex(32)).encode()
     done = surrogates.replace_entities(table(spark, data_dir, "documents"), key)
     return done.select("doc_id", "text", "replaced")
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Iterator
 from copy import copy
 
@@ -18,22 +19,24 @@ from pyspark.sql import functions as F
 
 from farelake.llm.common import packed, written
 
+TITLES = r"(?:(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|M|Mme|Mlle|Sr|Sra|Srta|Dr|Prof|Г-н|Г-жа)\.?\x20)+"
+
 #: What is detected: e-mail addresses, network addresses, phone and card numbers, and names after a title.
-PATTERN = re.compile(r"""
+PATTERN = re.compile(rf"""
     (?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
-  | (?P<ip>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d))
-  | (?P<card>(?<![\w.])(?!00[1-9](?:[\x20-]?\d){10,12}(?![\x20-]?\d))\d(?:[\x20-]?\d){12,18}(?!\w))
+  | (?P<ip>(?<![\d.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?!\.?\d))
+  | (?P<card>(?<![\w.])(?!00[1-9](?:[\x20-]?\d){{10,12}}(?![\x20-]?\d))\d(?:[\x20-]?\d){{12,18}}(?!\w))
   | (?P<phone>(?<![\w.+])(?:
-        (?:\+?1[\x20.-]?)?\(?\d{3}\)?[\x20.-]\d{3}[\x20.-]\d{4}
-      | (?:\+|00(?=[1-9]))\d{1,15}(?:[\x20.-]\d(?=[\x20.-]\d\d))?(?:\x20?\(\d{1,5}\)[\x20.-]?\d{2,12})?(?:[\x20./-]\d{2,12}){0,5}
-      | \(?\d{2,6}\)?(?:[\x20/-]\d{2,8}){1,4}
-      | \(?\d{2,4}\)?(?:[\x20.-]\d{2,4}){1,4}
-      | \(\d{2,5}\)\d{5,8}
-      | \d{10,12}(?!\w))(?![\w.]*\d))
-  | (?P<person>(?<!\w)(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|M|Mme|Mlle|Sr|Sra|Srta|Г-н|Г-жа)\.?\x20[^\W\d_a-zà-ÿа-я][\w'’-]+(?:(?<!['’]s)\x20[^\W\d_a-zà-ÿа-я][\w'’-]+){0,3})
+        (?:\+?1[\x20.-]?)?\(?\d{{3}}\)?[\x20.-]\d{{3}}[\x20.-]\d{{4}}
+      | (?:\+|00(?=[1-9]))\d{{1,15}}(?:[\x20.-]\d(?=[\x20.-]\d\d))?(?:\x20?\(\d{{1,5}}\)[\x20.-]?\d{{2,12}})?(?:[\x20./-]\d{{2,12}}){{0,5}}
+      | \(?\d{{2,6}}\)?(?:[\x20/-]\d{{2,8}}){{1,4}}
+      | \(?\d{{2,4}}\)?(?:[\x20.-]\d{{2,4}}){{1,4}}
+      | \(\d{{2,5}}\)\d{{5,8}}
+      | \d{{10,12}}(?!\w))(?![\w.]*\d))
+  | (?P<person>(?<!\w){TITLES}[^\W\d_a-zà-ÿа-я][\w'’-]+(?:(?<!['’]s)\x20[^\W\d_a-zà-ÿа-я][\w'’-]+){{0,3}})
 """, re.VERBOSE)
 #: A text without any of these has nothing to detect.
-HINT = re.compile(r"@|\d[\d .()-]{5}|(?:Mr|Mrs|Ms|Miss|Sir|Madam|Herr|Frau|M|Mme|Mlle|Sr|Sra|Srta|Г-н|Г-жа)\.?\x20")
+HINT = re.compile(rf"@|\d[\d .()-]{{5}}|{TITLES}")
 #: Grouped digits that are no phone number: dates, and spans of years.
 DATES = re.compile(r"\d{4}([.-])\d\d\1\d\d|\d\d([ .-])\d\d\2\d{4}|(?:1\d|20)\d\d[ -](?:1\d|20)\d\d"
                    r"|(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])(?:[01]\d|2[0-3])[0-5]\d")
@@ -44,17 +47,18 @@ LONG_GROUP, FULL_NUMBER = re.compile(r"\d{5}"), range(10, 13)
 COUNTRY = re.compile(r"(?:\+|00)(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
 
 #: A titled name: the title, the name, and the ending of its genitive.
-TITLED = re.compile(r"(\S+\x20)(.+?)(['’]s?)?")
+TITLED = re.compile(rf"({TITLES})(.+?)(['’]s?)?")
 WORD = re.compile(r"(?<!\w)[^\W\d_]\w*")
 
 WOMEN = {"Mrs", "Ms", "Miss", "Madam", "Frau", "Mme", "Mlle", "Sra", "Srta", "Г-жа"}
 #: Common given names by script and gender, for surrogate persons.
-GIVEN = {("latin", True): "Anna Clara Elena Emma Eva Julia Laura Lena Lucia Maria Marta Nina Nora Paula Sara Sofia".split(),
-         ("latin", False): "Adam Bruno Daniel David Felix Hugo Ivan Jonas Leon Lucas Marco Martin Oscar Paul Robert Simon".split(),
-         ("cyrillic", True): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
-         ("cyrillic", False): "Антон Борис Иван Максим Олег Павел Роман Юрий".split()}
-#: Consonants, vowels and last letters of made-up family names.
-SOUNDS = {"latin": ("bdfgklmnprstv", "aeiou", "lnrst"), "cyrillic": ("бвгдзклмнпрст", "аеиоу", "йкнрт")}
+GIVEN = {("LATIN", "+"): "Anna Clara Elena Emma Eva Julia Laura Lena Lucia Maria Marta Nina Nora Paula Sara Sofia".split(),
+         ("LATIN", "-"): "Adam Bruno Daniel David Felix Hugo Ivan Jonas Leon Lucas Marco Martin Oscar Paul Robert Simon".split(),
+         ("CYRILLIC", "+"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга".split(),
+         ("CYRILLIC", "-"): "Антон Борис Иван Максим Олег Павел Роман Юрий".split()}
+#: Consonants, vowels and last letters of made-up names.
+SOUNDS = {"LATIN": ("bdfgklmnprstv", "aeiou", "lnrst"), "CYRILLIC": ("бвгдзклмнпрст", "аеиоу", "йкнрт"),
+          "GREEK": ("βγδζκλμνπρστφ", "αεηιου", "ςν")}
 #: After so many draws that were all taken, a surrogate gets longer, so that values never run out.
 DRAWS_PER_LENGTH = 6
 
@@ -67,7 +71,10 @@ class Entity:
         if self.kind == "person":
             self.title, self.name, self.ending = TITLED.fullmatch(self.shown).groups("")
             self.part = "full" if " " in self.name else "family"
-            self.value = self.name.split()[-1].casefold() + ("+" if self.title.rstrip(". ") in WOMEN else "-")
+            self.value = self.name.split()[-1].casefold()
+            # given names stand apart, so that two persons of one family stay two
+            woman = any(t.rstrip(".") in WOMEN for t in self.title.split())
+            self.given = self.name.split()[0].casefold() + ("+" if woman else "-") if self.part == "full" else None
         elif self.kind == "email":
             self.value = self.shown.casefold()
         elif self.kind == "ip":
@@ -86,6 +93,10 @@ class Entity:
         other.part, other.title, other.ending = part, "", ""
         return other
 
+    def values(self) -> list[tuple[str, str]]:
+        """(kind, value) of all that needs a surrogate of its own."""
+        return [(self.kind, self.value)] + ([("given", self.given)] if getattr(self, "given", None) else [])
+
     def is_personal(self) -> bool:
         """False for dates and for digits that are too few for a phone number."""
         if self.kind != "phone" or self.shown.startswith(("+", "00")):
@@ -140,14 +151,32 @@ def _stream(key: bytes, kind: str, value: str, attempt: int) -> Iterator[int]:
         yield from hmac.new(key, f"{kind}|{value}|{attempt}|{block}".encode(), hashlib.sha256).digest()
 
 
+def script_of(name: str) -> str:
+    """The script of a name's first letter, e.g. LATIN, GREEK or CJK."""
+    return unicodedata.name(next(filter(str.isalpha, name), "a"), "LATIN").split()[0]
+
+
+def _name(draw: Iterator[int], kind: str, value: str, longer: int) -> str:
+    """A family or given name in the script of `value`; common given names first, made-up ones when they are taken."""
+    script = script_of(value)
+    if kind == "given" and not longer and (script, value[-1]) in GIVEN:
+        names = GIVEN[script, value[-1]]
+        return names[next(draw) % len(names)]
+    if script in SOUNDS:
+        consonants, vowels, last = SOUNDS[script]
+        end = vowels[0] if kind == "given" and value[-1] == "+" else last
+        return "".join(s[next(draw) % len(s)] for s in (consonants, vowels) * (3 + longer) + (end,)).capitalize()
+    # other scripts: letters that lie near the name's own
+    own = [c for c in value if c.isalpha()]
+    near = [c for c in map(chr, range(ord(own[0]) & ~0xFF, (ord(own[0]) & ~0xFF) + 0x100)) if c.isalpha() and script_of(c) == script]
+    return "".join(near[next(draw) % len(near)] for _ in range(len(own) + longer))
+
+
 def canonical_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
     """The made-up value for an entity. One value has one surrogate, whatever form it is shown in."""
     draw, longer = _stream(key, kind, value, attempt), attempt // DRAWS_PER_LENGTH
-    if kind == "person":
-        script = "cyrillic" if re.search("[а-яё]", value) else "latin"
-        given, (consonants, vowels, last) = GIVEN[script, value[-1] == "+"], SOUNDS[script]
-        sounds = [s[next(draw) % len(s)] for s in (consonants, vowels) * (3 + longer) + (last,)]
-        return f"{given[next(draw) % len(given)]} {''.join(sounds).capitalize()}"
+    if kind in ("person", "given"):
+        return _name(draw, kind, value, longer)
     if kind == "ip":
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
     if kind == "email":
@@ -164,10 +193,13 @@ def canonical_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) ->
 
 
 def shown_like(entity: Entity, surrogate: str) -> str:
-    """The surrogate in the form of the original: its signs, its title, the parts and capitals of its name."""
+    """The surrogate in the form of the original: its signs, its title, the parts and capitals of its name.
+
+    That of a person is the given name, if known, and the family name.
+    """
     if entity.kind == "person":
-        given, family = surrogate.split()
-        name = {"full": surrogate, "family": family, "given": given}[entity.part]
+        *given, family = surrogate.split()
+        name = {"full": surrogate, "family": family, "given": " ".join(given)}[entity.part]
         return entity.title + (name.upper() if entity.name.split()[-1].isupper() else name) + entity.ending
     if entity.kind in ("phone", "card"):
         own = re.sub(r"\D", "", entity.shown)
@@ -180,8 +212,8 @@ def entities(docs: DataFrame) -> DataFrame:
     """(kind, value, doc_id) of the detected entities, once for each document."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = {(e.kind, e.value, doc_id) for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"])
-                    if text and HINT.search(text) for *_, e in mentions(text)}
+            rows = {(*value, doc_id) for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"])
+                    if text and HINT.search(text) for *_, e in mentions(text) for value in e.values()}
             table = pd.DataFrame(list(rows), columns=["kind", "value", "doc_id"])
             yield table.astype({"doc_id": "Int64"})
 
@@ -191,16 +223,15 @@ def entities(docs: DataFrame) -> DataFrame:
 def attempts(found: DataFrame, key: bytes) -> DataFrame:
     """(kind, value, attempt) of the entities whose first surrogate is taken; all others use attempt 0.
 
-    A surrogate is taken if another entity has it or if it is itself a value in the texts; of persons the
-    family name counts, as it also stands alone. Of several entities with one surrogate the smallest keeps
+    A surrogate is taken if another entity has it or if it is itself a value in the texts. Of several entities with one surrogate the smallest keeps
     it, the others draw again, until all are distinct.
     """
     @F.pandas_udf("string")
     def surrogate(kind: pd.Series, value: pd.Series, attempt: pd.Series) -> pd.Series:
-        return pd.Series([canonical_surrogate(key, *e).split()[-1].casefold() for e in zip(kind, value, attempt)], dtype=object)
+        return pd.Series([canonical_surrogate(key, *e).casefold() for e in zip(kind, value, attempt)], dtype=object)
 
     real = written(found.select("kind", "value").distinct(), "surrogate-entities")
-    shown = F.when(F.col("kind") == "person", F.regexp_replace("value", "[+-]$", "")).otherwise(F.col("value"))
+    shown = F.when(F.col("kind") == "given", F.regexp_replace("value", "[+-]$", "")).otherwise(F.col("value"))
     own = real.select("kind", shown.alias("new"), F.lit(None).cast("string").alias("owner")).distinct()
     now = written(real.withColumn("attempt", F.lit(0)).withColumn("new", surrogate("kind", "value", "attempt")), "surrogates")
     while True:
@@ -238,8 +269,8 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
                 tried = dict(tried) if tried is not None else {}
                 parts, at = [], 0
                 for start, end, e in mentions(text):
-                    new = canonical_surrogate(key, e.kind, e.value, tried.get(f"{e.kind}|{e.value}", 0))
-                    parts += [text[at:start], shown_like(e, new)]
+                    new = [canonical_surrogate(key, *v, tried.get("|".join(v), 0)) for v in reversed(e.values())]
+                    parts += [text[at:start], shown_like(e, " ".join(new))]
                     at, n = end, n + 1
                 text = "".join(parts) + text[at:]
             out.append(text), counts.append(n)

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows: brute-force versions, round trips and odd input."""
 
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -318,6 +319,25 @@ def test_persons_stay_the_same_without_their_title(spark):
     assert row.replaced == 9 and not {given, family, tom, marsh} & {"Ada", "Quill", "Tom", "Lee", "Marsh"}
 
 
+def test_persons_of_one_family_stay_two(spark):
+    # made-up names
+    text = "Mr Tom Quill and Mr Bob Quill met Mrs Quill. Bob Quill left; Dr. Ada Lee and Prof. Dr. Tom Lee stayed."
+    row = surrogates.replace_entities(spark.createDataFrame([(1, text)], "doc_id long, text string"), b"key").first()
+    tom, bob, ada = (re.search(p, row.text)[1] for p in (r"Mr (\w+) \w+ and", r"and Mr (\w+) ", r"Dr\. (\w+) \w+ and"))
+    quill, lee = row.text.split()[2], row.text.split(" and Prof.")[0].split()[-1]
+    assert row.text == (f"Mr {tom} {quill} and Mr {bob} {quill} met Mrs {quill}. {bob} {quill} left; "
+                        f"Dr. {ada} {lee} and Prof. Dr. {tom} {lee} stayed.")
+    assert len({tom, bob, ada, quill, lee, "Tom", "Bob", "Ada", "Quill", "Lee"}) == 10
+
+
+@pytest.mark.parametrize("name", ["Νίκος Παππάς", "Иван Петров", "王小明", "김민준", "Éva Nagy"])
+def test_names_keep_their_script(name):
+    for e in surrogates.mentions(f"Mr {name} came")[0][2].values():
+        for attempt in (0, 9):
+            new = surrogates.canonical_surrogate(b"key", *e, attempt)
+            assert {surrogates.script_of(c) for c in new} == {surrogates.script_of(name)} and new.casefold() != e[1].rstrip("+-")
+
+
 def test_phone_numbers_in_any_grouping():
     # made-up numbers; those of a row are one number
     for row in (["+14145557134", "4145557134", "+1 (414) 555-7134", "414-555-7134", "14145557134", "1 414 555 7134"],
