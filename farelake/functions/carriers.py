@@ -19,12 +19,25 @@ def carrier_names(carriers: DataFrame) -> list[str]:
     return [row.carrier for row in rows]
 
 
+class WholeNames(list):
+    """Carrier names that don't count where they stand inside a longer carrier's name."""
+
+
 def canonical_carrier(text: Column, names: list[str]) -> Column:
-    """First name (in priority order) contained in `text`, ignoring case."""
+    """First name (in priority order) contained in `text`, ignoring case.
+
+    With `WholeNames`, the longer names that hold a name are blanked out before it is looked for.
+    """
     if not names:
         return F.lit(None).cast("string")
-    low = F.lower(text)
-    return F.coalesce(*[F.when(F.instr(low, name.lower()) > 0, F.lit(name)) for name in names])
+    tests = []
+    for name in names:
+        low = F.lower(text)
+        if isinstance(names, WholeNames):
+            for longer in sorted((n for n in names if name.lower() in n.lower() and len(n) > len(name)), key=len, reverse=True):
+                low = F.replace(low, F.lit(longer.lower()), F.lit("\n"))
+        tests.append(F.when(F.instr(low, name.lower()) > 0, F.lit(name)))
+    return F.coalesce(*tests)
 
 
 def card_carrier(text: Column, first_time: Column, names: list[str]) -> Column:

@@ -52,7 +52,7 @@ def with_card_fields(blocks: DataFrame, carrier_list: list[str]) -> DataFrame:
               .when(~t.rlike(ct.DURATION), F.lit("duration"))
               .when(t.rlike(ct.OVERNIGHT), F.lit("overnight"))
               .when(t.rlike(ct.ROUND_TRIP), F.lit("round_trip"))
-              .when(~F.regexp_extract(t, ct.PRICE, 0).rlike(r"(?U)\d"), F.lit("price_digits"))
+              .when(~F.regexp_extract(t, ct.PRICE, 0).rlike("[0-9]"), F.lit("price_digits"))
               .when(F.col("airline").isNull(), F.lit("carrier")))
     return df.withColumn("reason", reason)
 
@@ -98,8 +98,13 @@ def parse_screened(fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def parse_discovery(blocks: DataFrame, carrier_list: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Discovery reading of valid cards: duration as text, stop label, nonstop flag."""
+    return parse_discovery_screened(with_card_fields(blocks, carrier_list), keep)
+
+
+def parse_discovery_screened(fields: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """parse_discovery() of blocks that already carry with_card_fields' columns."""
     t = F.col("text")
-    valid = with_card_fields(blocks, carrier_list).where(F.col("reason").isNull())
+    valid = fields.where(F.col("reason").isNull())
     return (valid
             .withColumn("stops_label", ct.stops_label(t))
             .select("block_id", "page_id", "airline",

@@ -179,3 +179,11 @@ SELECT DISTINCT run_id, rule FROM (
   UNION ALL SELECT run_id, 'error_too_long' FROM scrape_runs WHERE length(error_msg) > 500
   UNION ALL SELECT run_id, 'negative_count' FROM scrape_runs WHERE rows_written < 0 OR routes_scraped < 0)
 """
+
+DQ_NUMERIC_RANGE_SQL = """
+SELECT DISTINCT obs_id, column_name FROM (
+  UNPIVOT (SELECT obs_id, length(from_iata) <> 3 AS from_iata, length(to_iata) <> 3 AS to_iata, length(layover_airport) <> 3 AS layover_airport,
+                  abs(co2_vs_avg) > 9999.9 AS co2_vs_avg, length(departure_time) > 16 AS departure_time, length(arrival_time) > 16 AS arrival_time
+           FROM fare_observations)
+  ON COLUMNS(* EXCLUDE obs_id) INTO NAME column_name VALUE broken) WHERE broken
+"""

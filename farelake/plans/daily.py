@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.calendar import run_day
 from farelake.operators import cards
-from farelake.operators.history import quarantine_reason, scrape_day
+from farelake.operators.history import SNAPSHOT_KEY, first_per_key, quarantine_reason, scrape_day
 from farelake.plans.context import Inputs
 from farelake.plans.history_store import AppendResult, HistoryStore
 from farelake.plans.quarantine import CANDIDATE, CARD
@@ -52,6 +52,21 @@ def snapshot_candidates(inp: Inputs, screened: DataFrame | None = None) -> DataF
         F.col("block_id").alias("obs_id"))
 
 
+def new_fares(inp: Inputs, history: DataFrame) -> DataFrame:
+    """The rows that a daily run would append to `history`, without appending them."""
+    rows = snapshot_candidates(inp)
+    fresh = first_per_key(rows.where(quarantine_reason(rows).isNull()), SNAPSHOT_KEY, [F.col(c) for c in ORDER])
+    return fresh.join(history.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti").select(*BATCH_COLUMNS)
+
+
+def changed_fares(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per snapshot key whose rows differ: whether it was added, removed or changed, and both prices."""
+    old, new = (df.select(*SNAPSHOT_KEY, F.struct(*BATCH_COLUMNS).alias(side)) for df, side in ((before, "old"), (after, "new")))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (old.join(new, SNAPSHOT_KEY, "full_outer").where(~F.equal_null("old", "new"))
+            .select(*SNAPSHOT_KEY, change.alias("change"), F.col("old.price_inr").alias("old_price"), F.col("new.price_inr").alias("new_price")))
+
+
 def read_pages(spark: SparkSession, inp: Inputs, store: HistoryStore, folder: str) -> DataFrame:
     """Candidates of all daily pages with their run_date, written once; what can't be used goes to the quarantine.
 

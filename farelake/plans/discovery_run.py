@@ -20,10 +20,14 @@ class DiscoveryFrames:
     top: DataFrame
 
 
-def discovery_frames(inp: Inputs) -> DiscoveryFrames:
+def screened_blocks(inp: Inputs) -> DataFrame:
+    """Kept blocks of the discovery pages with their card fields and screening reason."""
+    return cards.with_card_fields(inp.blocks_of(inp.searches("discovery")), inp.carrier_list)
+
+
+def discovery_frames(inp: Inputs, screened: DataFrame | None = None) -> DiscoveryFrames:
     searches = inp.searches("discovery")
-    kept = inp.blocks_of(searches)
-    parsed = cards.parse_discovery(kept, inp.carrier_list, keep=("selector", "ordinal"))
+    parsed = cards.parse_discovery_screened(screened if screened is not None else screened_blocks(inp), keep=("selector", "ordinal"))
     dcards = disc.discovery_cards(parsed, searches)
     return DiscoveryFrames(cards=dcards, frequency=disc.carrier_frequency(dcards), top=disc.top_carriers(dcards))
 
@@ -40,9 +44,10 @@ def run_discovery(inp: Inputs, config_table: VersionedTable, run_folder: str,
     The target is the table's current version, else `target` (the landed
     configuration). Rejected cards and dead routes are written beside the run.
     """
-    frames = discovery_frames(inp)
-    searches = inp.searches("discovery")
-    rejected = cards.screen(inp.blocks_of(searches), inp.carrier_list).where(F.col("reason").isNotNull())
+    screened_blocks(inp).write.mode("errorifexists").parquet(f"{run_folder}/cards")  # read once, used for all that follows
+    screened = config_table.spark.read.parquet(f"{run_folder}/cards")
+    frames = discovery_frames(inp, screened)
+    rejected = screened.where(F.col("reason").isNotNull()).select("block_id", "page_id", "reason")
     rejected.write.mode("errorifexists").parquet(f"{run_folder}/rejected_cards")
     disc.dead_routes(inp.t.searches, frames.frequency).write.mode("errorifexists").parquet(
         f"{run_folder}/dead_routes")

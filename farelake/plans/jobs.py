@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.carriers import WholeNames
 from farelake.operators import airports as ap
 from farelake.operators import analytics as an
 from farelake.operators import cards
@@ -24,7 +25,7 @@ from farelake.operators import booking, outages, trips, views
 from farelake.operators.history import HISTORY_COLUMNS, append_report
 from farelake.plans import catalogue
 from farelake.plans.context import Inputs
-from farelake.plans.daily import DailyRun, read_pages, replay, run_daily
+from farelake.plans.daily import DailyRun, changed_fares, new_fares, read_pages, replay, run_daily
 from farelake.plans.discovery_run import discovery_frames, run_discovery, upsert_source
 from farelake.plans.forecast import FareModel, default_cutoff
 from farelake.plans.history_store import HistoryStore
@@ -129,12 +130,20 @@ def cheapest_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     return sm.cheapest_airline(Inputs(spark, data_dir).history)
 
 
+def _stored_prices(inp: Inputs, name: str, *columns: str) -> DataFrame:
+    """Columns of the history as a table, for questions that read it more than once."""
+    path = f"{new_run_folder(inp.spark, name)}/prices"
+    inp.history.select(*columns).write.parquet(path)
+    return inp.spark.read.parquet(path)
+
+
 def price_curve_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.price_curve_route(Inputs(spark, data_dir).history)
+    return an.price_curve_route(_stored_prices(Inputs(spark, data_dir), "price_curve_route", "route_code", "airline", "travel_date",
+                                               "days_before_travel", "price_inr"))
 
 
 def best_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return an.best_weekday(Inputs(spark, data_dir).history)
+    return an.best_weekday(_stored_prices(Inputs(spark, data_dir), "best_weekday", "route_code", "travel_date", "price_inr"))
 
 
 def co2_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,9 +201,7 @@ def fare_forecast(spark: SparkSession, data_dir: str, cutoff: dt.date | None = N
     """
     inp = Inputs(spark, data_dir)
     folder = new_run_folder(spark, "fare_forecast")
-    columns = ["obs_id", "route_code", "airline", "travel_date", "scraped_date", "price_inr"]
-    inp.history.select(*columns).write.parquet(f"{folder}/prices")
-    prices = spark.read.parquet(f"{folder}/prices")
+    prices = _stored_prices(inp, "fare_forecast", "obs_id", "route_code", "airline", "travel_date", "scraped_date", "price_inr")
     last = F.lit(cutoff or default_cutoff(prices)).cast("date")
     model = FareModel(VersionedTable(spark, f"{folder}/model"))
     model.learn(prices.where(F.col("scraped_date") <= last), inp.distances, f"{folder}/fit")
@@ -301,7 +308,9 @@ def result_page_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def parsed(blocks: DataFrame, rule: str) -> DataFrame:
         blocks.write.parquet(f"{folder}/blocks/{rule}")
-        kept = cards.dedup_blocks(spark.read.parquet(f"{folder}/blocks/{rule}"))
+        kept = spark.read.parquet(f"{folder}/blocks/{rule}")
+        if rule == "elements":  # card-like text is already compared as a whole
+            kept = cards.dedup_blocks(kept)
         fields = cards.with_card_fields(kept, inp.carrier_list)
         fields.where("reason is not null").select("page_id", "ordinal", "reason").write.parquet(f"{folder}/rejected/{rule}")
         return (cards.parse_screened(fields, keep=("ordinal",)).withColumn("rule", F.lit(rule))
@@ -369,6 +378,17 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.quarantine.report()
 
 
+def carrier_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares that a daily run credits to a carrier whose name is part of the right one, and what they should be.
+
+    Both readings meet the same history, which stays as it is.
+    """
+    inp, exact = Inputs(spark, data_dir), Inputs(spark, data_dir)
+    exact.carrier_list = WholeNames(inp.carrier_list)
+    _, store = _filled_store(spark, "carrier_correction", inp)
+    return changed_fares(*[new_fares(reading, store.read()) for reading in (inp, exact)])
+
+
 # --- trips and new airports --------------------------------------------------------
 
 def cheapest_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -390,10 +410,12 @@ def airport_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "airport_expansion")
     published = inp.t.route_summary_prev
     ends = [published.select(F.col(f"{e}_iata").alias("iata"), F.col(f"{e}_city").alias("city")) for e in ("from", "to")]
-    known = ends[0].unionByName(ends[1]).where("iata is not null").groupBy("iata").agg(F.min("city").alias("city"))
+    places = inp.airports.select("iata", "lat", "lon")
+    known = (ends[0].unionByName(ends[1]).where("iata is not null").groupBy("iata").agg(F.min("city").alias("city"))
+             .join(places, "iata", "left"))
     airports = VersionedTable(spark, f"{folder}/airports")
     airports.publish(known)
-    new = inp.airports.select("iata", "city").join(known, "iata", "left_anti")
+    new = inp.airports.select("iata", "city", "lat", "lon").join(known, "iata", "left_anti")
     airports.publish(airports.read().unionByName(new))
     distances = VersionedTable(spark, f"{folder}/distances")
     distances.publish(ap.expanded_distances(published, ap.route_distances(inp.airports)))
