@@ -78,7 +78,7 @@ def read_pages(spark: SparkSession, inp: Inputs, store: HistoryStore, folder: st
     store.quarantine.add(screened.where(F.col("reason").isNotNull()).select("block_id", "page_id", "reason").join(fetched, "page_id"),
                          CARD, F.col("block_id"), F.col("fetched_at"), ("page_id",))
     rows = snapshot_candidates(inp, screened)
-    rows.withColumns({"reason": quarantine_reason(rows), "run_date": run_day(F.col("scraped_at"))}).write.parquet(f"{folder}/candidates")
+    store.screened(rows).withColumn("run_date", run_day(F.col("scraped_at"))).write.parquet(f"{folder}/candidates")
     found = spark.read.parquet(f"{folder}/candidates")
     store.quarantine.add(found.where(F.col("reason").isNotNull()), CANDIDATE, F.concat_ws(" ", "page_id", "airline"), F.col("scraped_at"),
                          ("route_code", "travel_date", "price_inr", "duration_minutes"))

@@ -9,6 +9,7 @@ wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from farelake.plans import catalogue
 from farelake.plans.context import Inputs
 from farelake.plans.daily import DailyRun, changed_fares, new_fares, read_pages, replay, run_daily
 from farelake.plans.discovery_run import discovery_frames, run_discovery, upsert_source
+from farelake.plans.fare_store import IMPORTS, FareStore
 from farelake.plans.forecast import FareModel, default_cutoff
 from farelake.plans.history_store import HistoryStore
 from farelake.plans.store import VersionedTable
@@ -378,6 +380,17 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.quarantine.report()
 
 
+def store_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves the landed tables into a new store under its declared rules; reports the rows of each table and outcome."""
+    inp = Inputs(spark, data_dir)
+    folder = new_run_folder(spark, "store_import")
+    store, run_time = FareStore(spark, folder), F.lit(dt.datetime.now(dt.timezone.utc))
+    store.set_airports(inp.airports)
+    reports = [store.load(name, getattr(inp.t, name), f"{folder}/import/{name}", run_time).withColumn("table_name", F.lit(name))
+               for name in IMPORTS]
+    return reduce(DataFrame.unionByName, reports).select("table_name", "outcome", "rows", "defaulted")
+
+
 def carrier_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares that a daily run credits to a carrier whose name is part of the right one, and what they should be.
 
