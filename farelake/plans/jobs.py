@@ -23,6 +23,7 @@ from farelake.operators import discovery as disc
 from farelake.operators import quality as dq
 from farelake.operators import summary as sm
 from farelake.operators import booking, outages, trips, views
+from farelake.operators.airport_match import UPLOAD, match_airports
 from farelake.operators.history import HISTORY_COLUMNS, append_report
 from farelake.plans import catalogue
 from farelake.plans.context import Inputs
@@ -31,6 +32,7 @@ from farelake.plans.discovery_run import discovery_frames, run_discovery, upsert
 from farelake.plans.fare_store import IMPORTS, FareStore
 from farelake.plans.forecast import FareModel, default_cutoff
 from farelake.plans.history_store import HistoryStore
+from farelake.plans.quarantine import Quarantine
 from farelake.plans.store import VersionedTable
 from farelake.plans.summary_state import SummaryState
 from farelake.session import new_run_folder
@@ -435,6 +437,17 @@ def airport_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     return distances.read()
 
 
+def airport_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known airports behind uploads without a code and behind unusual city names; unclear ones go to the quarantine."""
+    inp = Inputs(spark, data_dir)
+    folder = new_run_folder(spark, "airport_match")
+    table = VersionedTable(spark, f"{folder}/airport_matches")
+    table.publish(match_airports(inp.t.airport_list, inp.airports, inp.t.fare_observations, inp.t.route_carriers, inp.t.route_summary_prev))
+    unclear = table.read().where("iata is null").withColumn("reason", F.when(F.col("airports") > 1, "several_airports").otherwise("no_airport"))
+    Quarantine(spark, folder).add(unclear, "airport", F.to_json(F.struct("kind", *UPLOAD)), F.current_timestamp(), ("rows",))
+    return table.read()
+
+
 # --- sampling calendar and coverage ------------------------------------------------
 
 def route_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
