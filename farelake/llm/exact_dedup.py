@@ -57,8 +57,8 @@ def exact_groups(docs: DataFrame, new_batch: Column | None = None,
 
     The snapshot's digests are held in static filters, a bucket each. The new batch is grouped by
     itself, then screened: digests that no filter knows are new texts, the others meet the exact
-    digests. Texts of groups with several documents are then compared byte by byte; should a digest
-    stand for different texts, its documents are grouped by the texts themselves.
+    digests. Texts are then compared byte by byte; should a digest stand for different texts, its
+    documents are grouped by the texts themselves.
     """
     new_batch = arrived_last() if new_batch is None else new_batch
     rows = written(
@@ -78,12 +78,9 @@ def exact_groups(docs: DataFrame, new_batch: Column | None = None,
            .groupBy("digest").agg(F.min("keep_id").alias("keep_id"), F.sum("size").alias("size")))
     classes = met.unionByName(screened.filter("not hit").drop("hit"))
 
-    several = classes.filter("size > 1").select("digest")
-    texts = docs.select(normal_space(F.col("text")).alias("body")).withColumn("digest", digest(F.col("body")))
-    clashing = written(
-        texts.join(several, "digest").groupBy("digest")
-        .agg(F.min("body").alias("low"), F.max("body").alias("high")).filter("low <> high").select("digest"),
-        "exact-clashes")
+    # of copies within a task one row goes on, so a text with very many copies costs no more than others
+    texts = docs.select(normal_space(F.col("text")).alias("body")).withColumn("digest", digest(F.col("body"))).distinct()
+    clashing = written(texts.groupBy("digest").count().filter("count > 1").select("digest"), "exact-clashes")
     if clashing.isEmpty():
         found = rows.join(classes, "digest", "left")
     else:
