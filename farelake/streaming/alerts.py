@@ -1,65 +1,94 @@
 """Price alerts while observations stream in.
 
-For each route and travel date the stream keeps the lowest price so far and which snapshots it has counted. Both
-lie in Spark's state store and are checkpointed with the stream's progress, and the alerts go to a file sink that
-commits each micro-batch once. So a restart neither loses nor repeats an alert.
+For each route and travel date the stream keeps the lowest price so far, and for each scrape day which snapshots it has
+counted. Both are tables beside the stream's progress, and every row there and in the alerts belongs to a numbered
+micro-batch. A micro-batch that is repeated after a failure sees only what earlier ones left and adds only what is
+missing, so a restart neither loses nor repeats an alert.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.history import FIRST_WINS_ORDER, valid_landed
+from farelake.operators.history import FIRST_WINS_ORDER, SNAPSHOT_KEY, first_per_key, valid_landed
+from farelake.plans.store import PartitionedTable
 from farelake.streaming.ingest import observation_batches, wait_for
 
+TRIP = ["route_code", "travel_date"]
+ALERT_COLUMNS = ["obs_id", *TRIP, "airline", "scraped_at", "price_inr", "previous_low"]
 ALERT_SCHEMA = ("obs_id long, route_code string, travel_date date, airline string, scraped_at timestamp, "
-                "price_inr int, previous_low int")
-# of each snapshot the carrier and scrape day; the rest of its key is the state's key
-LOW_STATE = "lowest int, counted array<string>"
-
-
-def judge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """New lows of one route and travel date among the rows of a micro-batch."""
-    lowest, counted = state.get if state.exists else (None, [])
-    rows = pd.concat(batches).sort_values(FIRST_WINS_ORDER)
-    snapshot = rows["scraped_date"].astype(str) + " " + rows["airline"].fillna("")
-    new = ~(snapshot.isin(counted) | snapshot.duplicated())
-    rows, snapshot = rows[new], snapshot[new]
-    if rows.empty:
-        return
-    none_yet = np.iinfo(np.int64).max
-    lows = np.minimum.accumulate(np.r_[none_yet if lowest is None else lowest, rows["price_inr"].to_numpy(np.int64)])
-    state.update((int(lows[-1]), [*counted, *snapshot]))
-    before = lows[:-1]
-    alert = (rows["price_inr"].to_numpy() < before) & (before < none_yet)
-    yield rows[alert].assign(previous_low=before[alert])[[c.split()[0] for c in ALERT_SCHEMA.split(", ")]]
-
-
-def new_lows(observations: DataFrame) -> DataFrame:
-    """A stream of alerts: valid observations below every one counted before for their route and travel date.
-
-    Of a snapshot (route, carrier, travel date, scrape day) only the first observation counts. An equal price and
-    the first price of a route and travel date give no alert. Micro-batches must keep the order of arrival; within
-    one, rows are ordered here. The state holds one entry for each route and travel date, with at most one mark for
-    each carrier and scrape day.
+                "price_inr int, previous_low int, batch long")
+LOWS_SCHEMA = "route_code string, travel_date date, lowest int, batch long"
+COUNTED_SCHEMA = "route_code string, airline string, travel_date date, scraped_date date, batch long, day string"
+#: What alerts need of an observation.
+OBSERVATION_COLUMNS = ["obs_id", *TRIP, "airline", "scraped_at", "ingested_at", "price_inr", "duration_minutes"]
+
+
+def _same(key: list[str]) -> Column:
+    """Equal keys of the sides `new` and `old`; nulls are equal to each other."""
+    return reduce(Column.__and__, [F.equal_null(F.col(f"new.{c}"), F.col(f"old.{c}")) for c in key])
+
+
+class LowPrices:
+    """The alerts at `alerts`, and below `state` what the stream has to remember.
+
+    Of a snapshot (route, carrier, travel date, scrape day) only the first observation counts. An equal price and the
+    first price of a route and travel date give no alert. Micro-batches must keep the order of arrival; within one, rows
+    are ordered here. `lows` holds a row for each route and travel date, `counted` one for each snapshot, of which a
+    micro-batch reads only the scrape days that it touches.
     """
-    return (valid_landed(observations).groupBy("route_code", "travel_date")
-            .applyInPandasWithState(judge, ALERT_SCHEMA, LOW_STATE, "append", GroupStateTimeout.NoTimeout))
+
+    def __init__(self, spark: SparkSession, alerts: str, state: str):
+        self.spark = spark
+        self.alerts = PartitionedTable(spark, alerts, "batch", StructType.fromDDL(ALERT_SCHEMA))
+        self.lows = PartitionedTable(spark, f"{state}/lows", "batch", StructType.fromDDL(LOWS_SCHEMA))
+        self.counted = PartitionedTable(spark, f"{state}/counted", "day", StructType.fromDDL(COUNTED_SCHEMA))
+
+    def add(self, observations: DataFrame, batch: int) -> None:
+        """Judges the observations of micro-batch number `batch`."""
+        numbers = [int(n) for n in self.lows.partition_values()]
+        if batch in numbers:  # written last, so all of this micro-batch is there
+            return
+        order = [F.asc_nulls_last(c) for c in FIRST_WINS_ORDER]
+        rows = valid_landed(observations).withColumn("day", F.coalesce(F.col("scraped_date").cast("string"), F.lit("none")))
+        days = [r.day for r in rows.select("day").distinct().collect()]  # one row for each scrape day
+        counted = self.counted.read_partitions(days).where(F.col("batch") < batch)
+        new = (first_per_key(rows, SNAPSHOT_KEY, order).alias("new").join(counted.alias("old"), _same(SNAPSHOT_KEY), "left_anti")
+               .withColumn("batch", F.lit(batch).cast("long")).persist())
+
+        lows = self.lows.read_partitions([max(numbers)] if numbers else []).select(*TRIP, "lowest")
+        before = F.min("price_inr").over(Window.partitionBy(*TRIP).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+        judged = (new.withColumn("_before", before).alias("new").join(lows.alias("old"), _same(TRIP), "left")
+                  .select("new.*", F.least("_before", "lowest").alias("previous_low")))
+        if str(batch) not in self.alerts.partition_values():
+            self._write(self.alerts, judged.where("price_inr < previous_low").select(*ALERT_COLUMNS, "batch"))
+        # rows that an interrupted attempt has left here already do no harm
+        self.counted.append(new.select(*SNAPSHOT_KEY, "batch", "day"))
+        lowest = lows.unionByName(new.select(*TRIP, F.col("price_inr").alias("lowest"))).groupBy(*TRIP).agg(F.min("lowest").alias("lowest"))
+        self._write(self.lows, lowest.withColumn("batch", F.lit(batch).cast("long")))
+        new.unpersist()
+
+    @staticmethod
+    def _write(table: PartitionedTable, rows: DataFrame) -> None:
+        """Adds a micro-batch's partition, which appears as a whole or not at all."""
+        rows.write.partitionBy("batch").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table.path)
+
+    def read(self) -> DataFrame:
+        return self.alerts.read().select(*ALERT_COLUMNS)
 
 
 def run_alerts(spark: SparkSession, landing: str, schema: StructType, alerts: str, checkpoint: str,
-               files_per_batch: int | None = None) -> None:
+               files_per_batch: int | None = None) -> LowPrices:
     """Judges everything that has landed, adds the alerts to the table at `alerts`, then stops.
 
     Call again with the same checkpoint to go on after more has landed.
     """
-    query = (new_lows(observation_batches(spark, landing, schema, files_per_batch)).writeStream
-             .format("parquet").option("path", alerts).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
+    prices = LowPrices(spark, alerts, f"{checkpoint}/prices")
+    query = (observation_batches(spark, landing, schema, files_per_batch).writeStream.foreachBatch(prices.add)
+             .option("checkpointLocation", f"{checkpoint}/stream").trigger(availableNow=True).start())
     wait_for(query)
+    return prices

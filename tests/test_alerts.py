@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.operators.history import FIRST_WINS_ORDER, history_of
 from farelake.plans import jobs
 from farelake.sources.tables import read_table
-from farelake.streaming.alerts import run_alerts
+from farelake.streaming.alerts import LowPrices, run_alerts
 from farelake.streaming.replay import land_by_arrival
 from test_history import COLS, odd_rows, row
 
@@ -68,3 +68,25 @@ def test_landing_keeps_every_row_in_order(spark, sf001, scratch):
 def test_registered_alerts(spark, sf001):
     got = {r.obs_id: r.previous_low for r in jobs.new_low_alerts(spark, sf001).collect()}
     assert got == plain_alerts(read_table(spark, sf001, "fare_observations"))
+
+
+def test_a_repeated_micro_batch_changes_nothing(spark, scratch, monkeypatch):
+    """Also after an attempt that broke off before the lowest prices were kept."""
+    first, second = (spark.createDataFrame(rows, COLS) for rows in (
+        [row(1, price=5000, ingested=(2, 1))], [row(2, airline="Low", price=4000, ingested=(3, 1)), row(3, airline="Lower", price=3000, ingested=(3, 2))]))
+    prices = LowPrices(spark, f"{scratch}/alerts", f"{scratch}/state")
+    prices.add(first, 0)
+    write = LowPrices._write
+
+    def broken(table, rows):
+        if table is prices.lows:
+            raise RuntimeError("disk is full")
+        write(table, rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(LowPrices, "_write", staticmethod(broken))
+        with pytest.raises(RuntimeError, match="full"):
+            prices.add(second, 1)
+    for _ in range(2):
+        prices.add(second, 1)
+        assert read(spark, scratch) == {2: 5000, 3: 4000}
