@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.calendar import run_day
+from farelake.functions.carriers import card_carrier
 from farelake.operators import cards
 from farelake.operators.history import SNAPSHOT_KEY, first_per_key, quarantine_reason, scrape_day
 from farelake.plans.context import Inputs
@@ -35,10 +36,13 @@ def screened_blocks(inp: Inputs) -> DataFrame:
 
 def snapshot_candidates(inp: Inputs, screened: DataFrame | None = None) -> DataFrame:
     """Best card per (daily page, target) projected onto the snapshot row."""
-    pages = daily_pages(inp)
     screened = screened if screened is not None else screened_blocks(inp)
-    parsed = cards.parse_screened(screened, keep=("selector", "ordinal"))
-    best = cards.best_cards(pages, parsed, inp.targets, inp.carrier_list)
+    return candidates_of(inp, cards.parse_screened(screened, keep=("selector", "ordinal")))
+
+
+def candidates_of(inp: Inputs, parsed: DataFrame) -> DataFrame:
+    """snapshot_candidates() of cards that are already parsed."""
+    best = cards.best_cards(daily_pages(inp), parsed, inp.targets, inp.carrier_list)
     cfg = inp.config.select("route_code", "from_iata", "to_iata", "from_city", "to_city")
     rows = best.join(cfg, "route_code").withColumn("scraped_date", scrape_day(F.col("fetched_at")))
     return rows.select(
@@ -52,9 +56,24 @@ def snapshot_candidates(inp: Inputs, screened: DataFrame | None = None) -> DataF
         F.col("block_id").alias("obs_id"))
 
 
-def new_fares(inp: Inputs, history: DataFrame) -> DataFrame:
-    """The rows that a daily run would append to `history`, without appending them."""
-    rows = snapshot_candidates(inp)
+def parsed_readings(spark: SparkSession, readings: list[Inputs], folder: str) -> list[DataFrame]:
+    """The parsed cards of the daily pages for inputs that differ in their carrier names only.
+
+    The cards are read and written once, with the carrier that each reading finds; only the carrier depends on it.
+    """
+    first, *others = readings
+    carriers = F.array("airline", *[card_carrier(F.col("text"), F.get("_times", 0), other.carrier_list) for other in others])
+    screened_blocks(first).withColumn("carriers", carriers).write.parquet(f"{folder}/screened")
+    # a card without a carrier in one reading can have one in another
+    fields = spark.read.parquet(f"{folder}/screened").withColumn("reason", F.nullif("reason", F.lit("carrier")))
+    cards.parse_screened(fields, keep=("selector", "ordinal", "carriers")).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    return [parsed.withColumn("airline", F.get("carriers", i)).where("airline is not null").drop("carriers") for i in range(len(readings))]
+
+
+def new_fares(inp: Inputs, parsed: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows that a daily run over these parsed cards would append to `history`, without appending them."""
+    rows = candidates_of(inp, parsed)
     fresh = first_per_key(rows.where(quarantine_reason(rows).isNull()), SNAPSHOT_KEY, [F.col(c) for c in ORDER])
     return fresh.join(history.select(*SNAPSHOT_KEY), SNAPSHOT_KEY, "left_anti").select(*BATCH_COLUMNS)
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.functions.cardtext import strip_text
 from farelake.functions.carriers import carrier_names
 from farelake.operators import cards
 from farelake.sources.tables import read_table
@@ -59,6 +60,13 @@ def test_golden_cards(spark, text, expected):
             assert (float(got) if got is not None and k == "co2_vs_avg" else got) == v, (k, got)
 
 
+def test_text_is_trimmed_as_python_does(spark):
+    """Every character of the basic plane around a word."""
+    texts = [f"{chr(c)}a {chr(c)}b{chr(c)}\n" for c in range(1, 0x10000) if not 0xD800 <= c < 0xE000]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select("text", strip_text(F.col("text")).alias("short")).collect()
+    assert all(r.short == r.text.strip() for r in got) and len(got) == len(texts)
+
+
 def test_carrier_prefix_law(spark):
     row, _ = _parse_one(spark, BASE.replace("IndiGo", "AIR INDIA EXPRESS"))
     assert row["airline"] == "Air India"

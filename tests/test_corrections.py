@@ -11,7 +11,7 @@ from farelake.operators.discovery import dead_routes
 from farelake.operators.history import SNAPSHOT_KEY
 from farelake.plans import jobs
 from farelake.plans.context import Inputs
-from farelake.plans.daily import BATCH_COLUMNS, run_daily
+from farelake.plans.daily import BATCH_COLUMNS, daily_pages, parsed_readings, run_daily
 from farelake.plans.history_store import HistoryStore
 from farelake.plans.summary_state import SummaryState
 
@@ -45,6 +45,16 @@ def test_corrected_carriers(spark, sf001, scratch):
     assert got == want and want
 
 
+def test_both_readings_come_from_cards_written_once(spark, sf001, scratch):
+    """They equal a parse for each list of names, and no page text is read again for them."""
+    readings = [Inputs(spark, sf001) for _ in range(2)]
+    readings[1].carrier_list = WholeNames(readings[0].carrier_list)
+    for inp, parsed in zip(readings, parsed_readings(spark, readings, scratch), strict=True):
+        want = cards.parse(inp.blocks_of(daily_pages(inp)), inp.carrier_list, keep=("selector", "ordinal")).select(*parsed.columns)
+        assert parsed.exceptAll(want).isEmpty() and want.exceptAll(parsed).isEmpty() and not want.isEmpty()
+        assert all(path.startswith(f"file://{scratch}/parsed/") for path in parsed.inputFiles())
+
+
 def test_fallback_cards_with_a_common_start(spark, tmp_path):
     """Two cards under one long banner are two cards; two equal ones are one."""
     banner = "Our best fares of the season, chosen for you by our travel experts and checked against all other offers today. " * 2
