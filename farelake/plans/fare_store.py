@@ -115,9 +115,9 @@ class FareStore:
         new = first.select(F.col("first.number").alias("number"), F.lit(True).alias("new"))
         outcome = (F.when(F.col("reason") == "airport", "airport").when(F.col("reason").isNotNull(), "value")
                    .when(F.col("new"), "loaded").otherwise("duplicate"))
-        (checked.join(new, "number", "left").withColumn("outcome", outcome).drop("number", "reason", "new")
-         .write.partitionBy("outcome").parquet(f"{folder}/judged"))
-        judged = self.spark.read.schema(checked.drop("number", "reason").schema.add("outcome", "string")).parquet(f"{folder}/judged")
+        # not partitioned by outcome, as that would sort all rows
+        checked.join(new, "number", "left").withColumn("outcome", outcome).drop("number", "reason", "new").write.parquet(f"{folder}/judged")
+        judged = self.spark.read.parquet(f"{folder}/judged")
 
         self.quarantine.add(judged.where("outcome != 'loaded'").withColumn("reason", F.col("outcome")), name,
                             F.concat_ws(" ", *(["obs_id"] if name == "fare_observations" else key)), F.col(kind.time), tuple(kind.columns))

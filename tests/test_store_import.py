@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.operators.rules import ROUTE_CARRIERS, filled
+from farelake.plans import quarantine
 from farelake.plans.fare_store import FareStore
 
 AT = dt.datetime(2026, 3, 1, 6)
@@ -51,6 +52,23 @@ def test_turned_away_rows_are_kept_with_their_outcome(spark, store, scratch):
     assert away.where(F.get_json_object("details", "$.price_inr") == "-1").count() == 1
 
 
+def test_many_rejections_of_a_day_are_shared_out_and_taken_once(spark, scratch, monkeypatch):
+    """One night's 400 rejections, each offered twice, and once more later."""
+    monkeypatch.setattr(quarantine, "ROWS_PER_PART", 100)
+    table = quarantine.Quarantine(spark, scratch)
+    rows = spark.range(400).withColumn("reason", F.lit("value")).withColumn("note", F.lit("made up"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so small parts stay apart
+    try:
+        for offered in (rows.unionByName(rows), rows.unionByName(rows.limit(1).withColumn("reason", F.lit("airport")))):
+            table.add(offered, "fare", F.col("id"), F.lit(AT), ("note",))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    kept = table.table.read()
+    assert sorted((r.reason, r.rows) for r in table.report().collect()) == [("airport", 1), ("value", 400)]
+    assert {r.details for r in kept.collect()} == {'{"note":"made up"}'}
+    assert len(kept.where("reason = 'value'").select(F.input_file_name()).distinct().collect()) > 1
+
+
 def test_later_appends_follow_the_same_rules(spark, store):
     result = store.history.append_observations(fares(spark, {}, {"obs_id": 2, "to_iata": "ZZZ", "airline": "Y"}, {"obs_id": 3, "layover_airport": "LONG"}))
     assert (result.written, result.quarantined, result.skipped) == (1, 2, 0)
