@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farelake.operators.rules import RUN_LOG, filled
@@ -44,7 +45,8 @@ class RunLog:
     def add(self, outcome: Outcome, run_id: int, run_date: dt.date | None, seconds: float) -> None:
         message = outcome.error_msg and outcome.error_msg[:MAX_ERROR_CHARS]
         row = (run_id, None, outcome.rows_written, outcome.routes_scraped, Decimal(f"{seconds:.2f}"), outcome.status, message, run_date)
-        rows = self.spark.createDataFrame([row], SCHEMA)
+        # one row in one task, made without Python workers
+        rows = self.spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, SCHEMA, strict=True)])
         self.table.append(filled(rows, RUN_LOG))
 
     @contextmanager

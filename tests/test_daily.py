@@ -14,7 +14,7 @@ from farelake.plans import jobs
 from farelake.plans.context import Inputs
 from farelake.plans.daily import BATCH_COLUMNS, replay, run_daily, snapshot_candidates
 from farelake.plans.history_store import HistoryStore
-from farelake.plans.run_log import RunLog
+from farelake.plans.run_log import Outcome, RunLog
 from farelake.plans.summary_state import SummaryState
 
 
@@ -105,6 +105,16 @@ def test_a_run_that_breaks_off_is_logged(spark, sf001, scratch):
     assert run_log_rules(RunLog(spark, scratch).read()).isEmpty()
 
 
+def test_a_log_row_is_written_without_python_workers(spark, scratch, monkeypatch):
+    monkeypatch.setattr(type(spark), "createDataFrame", None)
+    log = RunLog(spark, scratch)
+    assert log.read().isEmpty()
+    log.add(Outcome(3, status="partial", error_msg="x" * 600), 7, dt.date(2026, 3, 1), 1.5)
+    row = log.read().first()
+    assert (row.run_id, row.rows_written, row.routes_scraped, float(row.duration_sec), row.status, len(row.error_msg), row.run_date) == (
+        7, 3, 0, 1.5, "partial", 500, dt.date(2026, 3, 1)) and row.run_at is not None
+
+
 @pytest.fixture(scope="module")
 def two_replays(spark, sf001, tmp_path_factory):
     """A store after eleven nights were replayed, once and once more."""
