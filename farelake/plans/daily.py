@@ -119,16 +119,10 @@ class DailyRun:
     log_row: DataFrame
 
 
-def _append(store: HistoryStore, state: SummaryState, rows: DataFrame, days: list, counts, outcome: Outcome,
-            run_time: Column | None, stage_path: str | None = None) -> AppendResult:
-    """One run's candidates into the history, and the summary after it."""
-    result = AppendResult(days=days)
-    store.append_valid(rows, result, [F.col(c) for c in ORDER], stage_path, ("page_id",))
-    state.refresh_days(store, result.days, run_time)
-    outcome.rows_written, outcome.routes_scraped = result.written, counts.routes
+def _report(outcome: Outcome, written: int, counts) -> None:
+    outcome.rows_written, outcome.routes_scraped = written, counts.routes
     if counts.failed:
         outcome.status, outcome.error_msg = "partial", f"{counts.failed} searches timed out or were refused"
-    return result
 
 
 def run_daily(spark: SparkSession, inp: Inputs, store: HistoryStore, state: SummaryState,
@@ -141,8 +135,10 @@ def run_daily(spark: SparkSession, inp: Inputs, store: HistoryStore, state: Summ
             appended = spark.createDataFrame([], snapshot_candidates(inp).select(*BATCH_COLUMNS).schema)
         else:
             rows = read_pages(spark, inp, store, run_folder)
-            days = sorted(r.scraped_date for r in rows.select("scraped_date").distinct().collect())
-            result = _append(store, state, rows, days, search_counts(inp).first(), outcome, run_time, f"{run_folder}/appended")
+            result = AppendResult(days=sorted(r.scraped_date for r in rows.select("scraped_date").distinct().collect()))
+            store.append_valid(rows, result, [F.col(c) for c in ORDER], f"{run_folder}/appended", ("page_id",))
+            state.refresh_days(store, result.days, run_time)
+            _report(outcome, result.written, search_counts(inp).first())
             appended = result.staged.select(*BATCH_COLUMNS)
     return DailyRun(appended=appended, log_row=log.read().where(F.col("run_id") == run_id))
 
@@ -151,24 +147,25 @@ def replay(spark: SparkSession, inp: Inputs, store: HistoryStore, state: Summary
     """The daily run for each night that has searches, in order, each on the history that the last one left.
 
     Returns the log rows of these runs. A second replay on the same store appends nothing and logs its own rows.
-    The pages are read once for all nights; a night then opens only its own candidates and days.
+
+    The nights are worked through together, so the number of jobs doesn't grow with them. A key belongs to the first
+    night that found it, as later nights would meet it in the history; each night's summary covers the history before
+    the replay and what the nights up to this one added.
     """
-    log, ids = RunLog(spark, store.root), []
-    configured = not inp.config.isEmpty()
-    candidates = read_pages(spark, inp, store, run_folder) if configured else None
-    days = {}
-    if configured:
-        candidates.sortWithinPartitions("run_date").write.partitionBy("run_date").parquet(f"{run_folder}/nights")
-        # a row for each night
-        days = {r.run_date: sorted(r.days) for r in candidates.groupBy("run_date").agg(F.collect_set("scraped_date").alias("days")).collect()}
-    for night in search_counts(inp, "run_date").orderBy("run_date").collect():
-        with log.run(night.run_date) as (run_id, outcome):
-            ids.append(run_id)
-            if not configured:
+    log = RunLog(spark, store.root)
+    nights = search_counts(inp, "run_date").orderBy("run_date").collect()  # a row for each night
+    with log.runs([night.run_date for night in nights]) as runs:
+        if inp.config.isEmpty():
+            for _, outcome in runs:
                 outcome.status, outcome.error_msg = "failed", "no route is configured"
-            else:
-                rows = candidates.limit(0)
-                if night.run_date in days:
-                    rows = spark.read.schema(candidates.schema).parquet(f"{run_folder}/nights/run_date={night.run_date}")
-                _append(store, state, rows, days.get(night.run_date, []), night, outcome, None)
-    return log.read().where(F.col("run_id").isin(ids))
+        elif nights:
+            number = F.array_position(F.lit([night.run_date for night in nights]), F.col("run_date")).cast("int") - 1
+            rows = read_pages(spark, inp, store, run_folder).withColumn("run", number)
+            result = AppendResult(days=sorted(r.scraped_date for r in rows.select("scraped_date").distinct().collect()))
+            state.prepare(store, result.days)
+            store.append_valid(rows, result, [F.col(c) for c in ("run", *ORDER)], f"{run_folder}/appended", ("run",))
+            state.add_runs(result.staged, "run", len(nights), result.days)
+            written = {r.run: r["count"] for r in result.staged.groupBy("run").count().collect()}
+            for i, (night, (_, outcome)) in enumerate(zip(nights, runs, strict=True)):
+                _report(outcome, written.get(i, 0), night)
+    return log.read().where(F.col("run_id").isin([run_id for run_id, _ in runs]))

@@ -43,11 +43,17 @@ class RunLog:
         return self.table.read()
 
     def add(self, outcome: Outcome, run_id: int, run_date: dt.date | None, seconds: float) -> None:
-        message = outcome.error_msg and outcome.error_msg[:MAX_ERROR_CHARS]
-        row = (run_id, None, outcome.rows_written, outcome.routes_scraped, Decimal(f"{seconds:.2f}"), outcome.status, message, run_date)
-        # one row in one task, made without Python workers
-        rows = self.spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, SCHEMA, strict=True)])
-        self.table.append(filled(rows, RUN_LOG))
+        self.add_all([(outcome, run_id, run_date)], seconds)
+
+    def add_all(self, runs: list[tuple[Outcome, int, dt.date | None]], seconds: float) -> None:
+        """A row for each run, in one write; `seconds` is what each of them took."""
+        rows = []
+        for outcome, run_id, run_date in runs:
+            message = outcome.error_msg and outcome.error_msg[:MAX_ERROR_CHARS]
+            row = (run_id, None, outcome.rows_written, outcome.routes_scraped, Decimal(f"{seconds:.2f}"), outcome.status, message, run_date)
+            rows.append(F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, SCHEMA, strict=True)]))
+        # in one task, made without Python workers
+        self.table.append(filled(self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*rows))), RUN_LOG))
 
     @contextmanager
     def run(self, run_date: dt.date | None = None) -> Iterator[tuple[int, Outcome]]:
@@ -56,10 +62,26 @@ class RunLog:
         If the block raises, the run is logged as failed, with zero counts and the error's message, and the error
         goes on.
         """
-        started, run_id, outcome = time.time(), time.time_ns() // 1000, Outcome()
-        try:
+        with self.runs([run_date]) as [(run_id, outcome)]:
             yield run_id, outcome
+
+    @contextmanager
+    def runs(self, run_dates: list[dt.date | None]) -> Iterator[list[tuple[int, Outcome]]]:
+        """run() for several runs that are worked through together; each is logged with an even share of the time.
+
+        If the block raises, none of them is complete, and all are logged as failed.
+        """
+        started, first = time.time(), time.time_ns() // 1000
+        runs = [(first + i, Outcome()) for i in range(len(run_dates))]
+
+        def add(outcomes: list[Outcome]) -> None:
+            if runs:
+                self.add_all([(o, run_id, day) for o, (run_id, _), day in zip(outcomes, runs, run_dates, strict=True)],
+                             (time.time() - started) / len(runs))
+
+        try:
+            yield runs
         except Exception as error:
-            self.add(Outcome(0, 0, "failed", str(error) or type(error).__name__), run_id, run_date, time.time() - started)
+            add([Outcome(0, 0, "failed", str(error) or type(error).__name__)] * len(runs))
             raise
-        self.add(outcome, run_id, run_date, time.time() - started)
+        add([outcome for _, outcome in runs])

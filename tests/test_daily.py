@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from farelake.operators.history import SNAPSHOT_KEY, history_of
 from farelake.operators.quality import run_log_rules
-from farelake.operators.summary import merge_summary, route_summary
+from farelake.operators.summary import PARTIAL_COLUMNS, SUMMARY_COLUMNS, daily_partials, merge_summary, route_summary
 from farelake.plans import jobs
 from farelake.plans.context import Inputs
 from farelake.plans.daily import BATCH_COLUMNS, replay, run_daily, snapshot_candidates
 from farelake.plans.history_store import HistoryStore
 from farelake.plans.run_log import Outcome, RunLog
+from farelake.plans.store import VersionedTable
 from farelake.plans.summary_state import SummaryState
 
 
@@ -157,6 +158,85 @@ def test_summary_after_the_replay_covers_the_whole_history(two_replays):
     assert published.exceptAll(full).isEmpty() and full.exceptAll(published).isEmpty()
 
 
+def test_each_night_publishes_the_summary_it_leaves(spark, two_replays):
+    inp, store, state, _, (first, second) = two_replays
+    versions = state.summary.versions()
+    assert len(versions) == len(first) + len(second)
+    nights = sorted(r.run_date for r in first)
+    added = spark.read.parquet(f"{store.root}/run0/appended")
+    history = store.read()
+    for i in (0, 4, len(nights) - 1):
+        later = added.where(F.col("run") > i).select(*SNAPSHOT_KEY)
+        want = route_summary(history.join(later, SNAPSHOT_KEY, "left_anti"), inp.distances).drop("last_updated")
+        got = spark.read.parquet(f"{state.summary.path}/{versions[i]}").drop("last_updated")
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_partials_after_the_replay_equal_those_of_the_history(two_replays):
+    _, store, state, *_ = two_replays
+    want, got = daily_partials(store.read()).select(*PARTIAL_COLUMNS), state.read_partials()
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_more_nights_need_no_more_jobs(spark, sf001, scratch):
+    def replayed(until: str) -> tuple[int, int]:
+        inp, folder = Inputs(spark, sf001), f"{scratch}/{until}"
+        inp.t.searches = inp.t.searches.where(F.col("fetched_at") < until)
+        store, state = _store_with_history(spark, inp, folder)
+        spark.sparkContext.setJobGroup(folder, "replay")
+        try:
+            nights = replay(spark, inp, store, state, f"{folder}/run").count()
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return nights, len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder))
+
+    (few, jobs), (many, more_jobs) = replayed("2026-03-05"), replayed("2026-04-05")
+    # adaptive execution may split a query into a few jobs more
+    assert many >= few + 15 and more_jobs <= jobs + 10
+
+
+def test_nights_that_break_off_are_all_logged(spark, sf001, scratch):
+    inp = Inputs(spark, sf001)
+    inp.t.searches = inp.t.searches.where("fetched_at < timestamp '2026-03-06 12:00:00'")
+    store, state = _store_with_history(spark, inp, scratch)
+    publish = state.summary.publish_each
+
+    def broken(*args):
+        raise RuntimeError("summary folder is full")
+
+    state.summary.publish_each = broken
+    with pytest.raises(RuntimeError, match="full"):
+        replay(spark, inp, store, state, f"{scratch}/first")
+    log = RunLog(spark, scratch).read().collect()
+    assert len({r.run_date for r in log}) == len(log) > 1
+    assert {(r.status, r.error_msg, r.rows_written, r.routes_scraped) for r in log} == {("failed", "summary folder is full", 0, 0)}
+    # the next replay finds their rows in the history and brings the summary up to date
+    state.summary.publish_each = publish
+    assert all(r.rows_written == 0 for r in replay(spark, inp, store, state, f"{scratch}/second").collect())
+    full, published = (df.drop("last_updated") for df in (route_summary(store.read(), inp.distances), state.read_summary()))
+    assert published.exceptAll(full).isEmpty() and full.exceptAll(published).isEmpty()
+
+
+def test_replay_keeps_what_was_published(spark, sf001, scratch):
+    inp = Inputs(spark, sf001)
+    inp.t.searches = inp.t.searches.where("fetched_at < timestamp '2026-03-06 12:00:00'")
+    store, _ = _store_with_history(spark, inp, scratch)
+    state = SummaryState(spark, scratch, inp.distances, keep_published=True)
+    state.summary.publish(inp.t.route_summary_prev.select(*SUMMARY_COLUMNS))
+    nights = replay(spark, inp, store, state, f"{scratch}/run").count()
+    want = merge_summary(inp.t.route_summary_prev, route_summary(store.read(), inp.distances)).drop("last_updated")
+    got = state.read_summary().drop("last_updated")
+    assert len(state.summary.versions()) == nights + 1
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_a_version_without_rows_is_published_too(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/table")
+    table.publish_each(spark.range(2).selectExpr("id AS value", "cast(2 * id AS int) AS number"), "number", 4)
+    found = [spark.read.parquet(f"{table.path}/{v}") for v in table.versions()]
+    assert [[r.value for r in df.collect()] for df in found] == [[0], [], [1], []] and all(df.columns == ["value"] for df in found)
+
+
 def test_quarantine_takes_each_rejection_once(two_replays):
     """After two replays the report still equals plain counts."""
     inp, store, *_ = two_replays
