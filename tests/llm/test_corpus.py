@@ -120,12 +120,34 @@ def test_ids_of_any_letters_and_signs():
     ids = packing.chunk_ids(jobs.word_tokenizer())
     draw = np.random.default_rng(9)
     letters = list("aBzİıßẞÉéΣςǅŉﬁЖжاम한中ªⅣ½'’-.,,..  \n\u0307\u00a0\u2028") + [chr(c) for c in draw.integers(0x80, 0x2FFF, 300)]
-    texts = ["TARİHİ.", "Evİ, yolu", *("".join(draw.choice(letters, draw.integers(1, 12))) for _ in range(20_000))]
+    texts = ["TARİHİ.", "Evİ, yolu", "B\u0958.'", *("".join(draw.choice(letters, draw.integers(1, 12))) for _ in range(20_000))]
     for text, got in zip(texts, ids.encode(texts), strict=True):
         want = ids.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(got, "<u4").tolist() == want, text
 
 
+def test_a_word_is_encoded_once_for_all_its_forms():
+    ids, asked = packing.ChunkIds(jobs.word_tokenizer()), []
+
+    class Model:
+        def tokenize(self, word):
+            asked.append(word)
+            return ids.tokenizer.model.tokenize(word)
+
+    ids.model = Model()
+    texts = ["harbour Harbour HARBOUR!! harbour,&&&", "", "harbour. " * 3, "&&& Été été ÉTÉ???"]
+    got = [np.frombuffer(x, "<u4").tolist() for x in ids.encode(texts)]
+    assert got == [ids.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(asked) == 2
+
+
+def test_long_and_short_texts_are_encoded_in_portions(spark):
+    texts = ["ab " * n for n in (0, 1, 900_000, 2, 0, 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.doc_tokens for r in packing.cut_documents(docs, jobs.word_tokenizer()).collect()}
+    assert got == {0: 1, 1: 2, 2: 900_001, 3: 3, 4: 1, 5: 4}
+
+
 def test_targets_fill_up_in_turn(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 0), ("d", 1)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
