@@ -2,10 +2,13 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,6 +151,28 @@ def test_long_and_short_texts_are_encoded_in_portions(spark):
     assert got == {0: 1, 1: 2, 2: 900_001, 3: 3, 4: 1, 5: 4}
 
 
+def test_few_texts_at_a_time_are_python_strings(monkeypatch):
+    """A text with one emoji takes four bytes a character as a Python string: 80 MB for these 20 MB."""
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(200), "text": ["harbour " * 12_500 + "\N{SHIP}"] * 200})
+
+    class Docs:
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, cut, schema):
+            return cut(iter([batch]))
+
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    tracemalloc.start()
+    try:
+        pieces = sum(out.num_rows for out in packing.cut_documents(Docs(), jobs.word_tokenizer(), with_ids=True))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert pieces == 200 * 4 and most < 50e6
+    assert not packing.chunk_ids(jobs.word_tokenizer())  # a worker keeps the tokenizer, not the chunks
+
+
 def test_targets_fill_up_in_turn(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 500), (None, 0), ("d", 1)], "source string, source_size long")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
