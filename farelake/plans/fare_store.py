@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.calendar import run_day
 from farelake.operators.airports import AIRPORT_CTES, route_distances
 from farelake.operators.discovery import CONFIG_COLUMNS
 from farelake.operators.history import HISTORY_COLUMNS, scrape_day, to_history_rows
@@ -17,6 +18,7 @@ from farelake.plans import run_log
 from farelake.plans.history_store import HistoryStore
 from farelake.plans.store import VersionedTable
 
+OUTCOMES = ("airport", "value", "duplicate", "loaded")
 LANDED_COLUMNS = [c for c in HISTORY_COLUMNS if c not in ("scraped_date", "days_before_travel")] + ["ingested_at"]
 
 
@@ -95,34 +97,42 @@ class FareStore:
 
         `folder` must be new; it keeps each row with its outcome. Rows are numbered there, so that the one that stays is
         found by an aggregate of numbers for each key and joined back by number: a key with many rows stays spread out.
+        Days and counts are taken while the rows are written, not by reading them again.
         """
         kind = IMPORTS[name]
         key = kind.rules.key
         rows = filled(rows.select(*kind.columns), kind.rules, run_time, mark="defaulted")
         if name == "fare_observations":
             rows = rows.withColumn("scraped_date", scrape_day(F.col("scraped_at")))
-        with_reason(rows, self.airports.read()).withColumn("number", F.monotonically_increasing_id()).write.parquet(f"{folder}/checked")
+        numbered, seen = with_reason(rows, self.airports.read()).withColumn("number", F.monotonically_increasing_id()), Observation()
+        if name == "fare_observations":
+            numbered = numbered.observe(seen, F.collect_set("scraped_date").alias("days"))
+        numbered.write.parquet(f"{folder}/checked")
         checked = self.spark.read.parquet(f"{folder}/checked")
 
         first = (checked.where("reason is null").groupBy(*key)
                  .agg(F.min(F.struct(*kind.rules.order, "number")).alias("first")))
-        days = []
-        if name == "fare_observations":  # one row for each scrape day
-            days = [r.scraped_date for r in checked.select("scraped_date").distinct().collect()]
-        stored = self._stored(name, days)
+        stored = self._stored(name, seen.get["days"] if name == "fare_observations" else [])
         if stored is not None:
             first = without_keys(first, stored, key)
         new = first.select(F.col("first.number").alias("number"), F.lit(True).alias("new"))
         outcome = (F.when(F.col("reason") == "airport", "airport").when(F.col("reason").isNotNull(), "value")
                    .when(F.col("new"), "loaded").otherwise("duplicate"))
+        loaded, counts = F.col("outcome") == "loaded", Observation()
         # not partitioned by outcome, as that would sort all rows
-        checked.join(new, "number", "left").withColumn("outcome", outcome).drop("number", "reason", "new").write.parquet(f"{folder}/judged")
-        judged = self.spark.read.parquet(f"{folder}/judged")
-
-        self.quarantine.add(judged.where("outcome != 'loaded'").withColumn("reason", F.col("outcome")), name,
-                            F.concat_ws(" ", *(["obs_id"] if name == "fare_observations" else key)), F.col(kind.time), tuple(kind.columns))
-        self._write(name, judged.where("outcome = 'loaded'"))
-        return judged.groupBy("outcome").agg(F.count("*").alias("rows"), F.count_if(F.col("defaulted") & (F.col("outcome") == "loaded")).alias("defaulted"))
+        (checked.join(new, "number", "left").withColumn("outcome", outcome).drop("number", "reason", "new")
+         .observe(counts, *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES], F.count_if(F.col("defaulted") & loaded).alias("defaulted"),
+                  F.collect_set(F.when(~loaded, run_day(F.col(kind.time)))).alias("days"))
+         .write.parquet(f"{folder}/judged"))
+        judged, found = self.spark.read.parquet(f"{folder}/judged"), counts.get
+
+        self.quarantine.add(judged.where(~loaded).withColumn("reason", F.col("outcome")), name,
+                            F.concat_ws(" ", *(["obs_id"] if name == "fare_observations" else key)), F.col(kind.time), tuple(kind.columns),
+                            (sum(found[o] for o in OUTCOMES if o != "loaded"), found["days"]))
+        self._write(name, judged.where(loaded))
+        report = [F.struct(F.lit(o).alias("outcome"), F.lit(found[o]).cast("long").alias("rows"),
+                           F.lit(found["defaulted"] if o == "loaded" else 0).cast("long").alias("defaulted")) for o in OUTCOMES]
+        return self.spark.range(0, 1, 1, 1).select(F.inline(F.array(*report))).where("rows > 0")
 
 
 STORE_IMPORT_SQL = "WITH " + AIRPORT_CTES + """, offered AS (

@@ -52,6 +52,19 @@ def test_turned_away_rows_are_kept_with_their_outcome(spark, store, scratch):
     assert away.where(F.get_json_object("details", "$.price_inr") == "-1").count() == 1
 
 
+def test_the_report_is_counted_while_rows_are_written(spark, store, scratch, monkeypatch):
+    """Neither the report nor the quarantine reads the judged rows again to count them."""
+    given, add = [], store.quarantine.add
+    monkeypatch.setattr(store.quarantine, "add", lambda *args: (given.append(args[-1]), add(*args)))
+    late = AT + dt.timedelta(hours=20)  # a run day later
+    rows = fares(spark, {}, {}, {"obs_id": 2, "to_iata": "ZZZ", "scraped_at": late}, {"obs_id": None, "price_inr": None}, {"airline": None, "scraped_at": late})
+    report = store.load("fare_observations", rows, f"{scratch}/some")
+    assert report.inputFiles() == []
+    assert counts(report) == {"airport": (1, 0), "value": (1, 0), "duplicate": (1, 0), "loaded": (2, 2)}
+    assert [(count, set(days)) for count, days in given] == [(3, {AT.date(), late.date()})]
+    assert counts(store.load("fare_observations", rows.limit(0), f"{scratch}/none")) == {}
+
+
 def test_many_rejections_of_a_day_are_shared_out_and_taken_once(spark, scratch, monkeypatch):
     """One night's 400 rejections, each offered twice, and once more later."""
     monkeypatch.setattr(quarantine, "ROWS_PER_PART", 100)
