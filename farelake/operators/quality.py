dq_duplicate_keys: move a hash instead of columns that only tell copies apart

Symptom: dq_duplicate_keys shuffled every column of every observation, though it reports on seven of them.
Evidence: of 385 MB shuffled over 2.2 million observations, 245 MB were whole rows on their way to be compared with their copies.
Fix: the other columns travel as one 64-bit hash of their values and of which are null; it decides only between rows with the same key, obs_id, price and arrival.
Effect: at 1 GB of input CPU 559 -> 446 s, shuffle 4.00 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 2375 -> 1889 s, shuffle 24.21 -> 14.95 GB, spill 8.94 -> 0.00 GB, read 3.90 -> 3.90 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 485 -> 521 s, shuffle 3.89 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -18,11 +18,18 @@ def _rules(df: DataFrame, id_col: str, rules: list[tuple[str, Column]]) -> DataF
 
 
 def duplicate_keys(observations: DataFrame) -> DataFrame:
-    """Snapshot keys carried by more than one landed row."""
+    """Snapshot keys carried by more than one landed row.
+
+    Of the columns that only tell whether two rows are copies, a 64-bit hash is moved instead of the values. It decides
+    only between rows with the same key, obs_id, price and arrival.
+    """
     landed = with_scrape_day(observations)
-    cols = [c for c in landed.columns if c != "scraped_date"]
+    used = [*SNAPSHOT_KEY, "price_inr", "ingested_at", "obs_id"]
+    others = [c for c in landed.columns if c not in used]
+    # the hash passes over nulls, so it also takes which values are null
+    others_hash = F.xxhash64(*others, *[F.col(c).isNull() for c in others])
     # level 1 collapses exact copies (partial aggregation map-side); level 2 is per key
-    rows = landed.groupBy(*cols, "scraped_date").agg(F.count(F.lit(1)).alias("_c"))
+    rows = landed.groupBy(*used, others_hash.alias("_others")).agg(F.count(F.lit(1)).alias("_c"))
     per_key = rows.groupBy(*SNAPSHOT_KEY).agg(
         F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct("price_inr").alias("distinct_prices"),

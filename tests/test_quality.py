@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from farelake.operators import airports as ap
 from farelake.operators import quality as dq
 from farelake.sources.tables import read_table
+from test_history import COLS, row
 
 UPLOAD = ("iata string, iata_code string, code string, city string, city_name string, name string, "
           "lat double, latitude double, lon double, longitude double, lng double")
@@ -76,3 +77,15 @@ def test_not_null_counts_cover_all_rows(spark, sf001):
     obs = read_table(spark, sf001, "fare_observations")
     n = obs.count()
     assert {r.rows for r in dq.not_null_counts(obs).collect()} == {n}
+
+
+def test_duplicate_keys_move_a_hash_for_what_only_tells_copies_apart(spark):
+    """Made-up rows of one obs_id: two copies, and one whose city is in the other column; then a key with nulls."""
+    one = row(1)
+    left, right = (*one[:4], "Alpha", None, *one[6:]), (*one[:4], None, "Alpha", *one[6:])
+    unnamed = [(i, None, *one[2:6], None, None, *one[8:10], price, *one[11:]) for i, price in ((3, 7), (2, 7), (None, None))]
+    got = dq.duplicate_keys(spark.createDataFrame([left, left, right, row(4, airline="Once"), *unnamed], COLS))
+    found = {r.route_code: (r.rows, r.distinct_rows, r.distinct_prices, r.first_obs_id) for r in got.collect()}
+    assert found == {"AAA-BBB": (3, 2, 1, 1), None: (3, 3, 1, None)}
+    moved = [line for line in got._jdf.queryExecution().executedPlan().toString().split("\n") if "hashpartitioning" in line]
+    assert moved and not any("from_city" in line for line in moved)
