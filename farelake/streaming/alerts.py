@@ -8,9 +8,7 @@ missing, so a restart neither loses nor repeats an alert.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,11 +26,6 @@ COUNTED_SCHEMA = "route_code string, airline string, travel_date date, scraped_d
 OBSERVATION_COLUMNS = ["obs_id", *TRIP, "airline", "scraped_at", "ingested_at", "price_inr", "duration_minutes"]
 
 
-def _same(key: list[str]) -> Column:
-    """Equal keys of the sides `new` and `old`; nulls are equal to each other."""
-    return reduce(Column.__and__, [F.equal_null(F.col(f"new.{c}"), F.col(f"old.{c}")) for c in key])
-
-
 class LowPrices:
     """The alerts at `alerts`, and below `state` what the stream has to remember.
 
@@ -50,26 +43,26 @@ class LowPrices:
 
     def add(self, observations: DataFrame, batch: int) -> None:
         """Judges the observations of micro-batch number `batch`."""
-        numbers = [int(n) for n in self.lows.partition_values()]
-        if batch in numbers:  # written last, so all of this micro-batch is there
-            return
-        order = [F.asc_nulls_last(c) for c in FIRST_WINS_ORDER]
+        numbers = [n for n in map(int, self.lows.partition_values()) if n < batch]
+        # what earlier micro-batches left goes through the same windows as the new rows, ahead of them
+        order = [F.desc("stored"), *[F.asc_nulls_last(c) for c in FIRST_WINS_ORDER]]
         rows = valid_landed(observations).withColumn("day", F.coalesce(F.col("scraped_date").cast("string"), F.lit("none")))
         days = [r.day for r in rows.select("day").distinct().collect()]  # one row for each scrape day
-        counted = self.counted.read_partitions(days).where(F.col("batch") < batch)
-        new = (first_per_key(rows, SNAPSHOT_KEY, order).alias("new").join(counted.alias("old"), _same(SNAPSHOT_KEY), "left_anti")
-               .withColumn("batch", F.lit(batch).cast("long")).persist())
+        counted = self.counted.read_partitions(days).where(F.col("batch") < batch).select(*SNAPSHOT_KEY, F.lit(True).alias("stored"))
+        offered = rows.withColumn("stored", F.lit(False)).unionByName(counted, allowMissingColumns=True)
+        new = first_per_key(offered, SNAPSHOT_KEY, order).where("not stored").withColumn("batch", F.lit(batch).cast("long")).persist()
 
-        lows = self.lows.read_partitions([max(numbers)] if numbers else []).select(*TRIP, "lowest")
+        lows = self.lows.read_partitions([max(numbers)] if numbers else [])
+        prices = new.unionByName(lows.select(*TRIP, F.col("lowest").alias("price_inr"), F.lit(True).alias("stored")), allowMissingColumns=True)
         before = F.min("price_inr").over(Window.partitionBy(*TRIP).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-        judged = (new.withColumn("_before", before).alias("new").join(lows.alias("old"), _same(TRIP), "left")
-                  .select("new.*", F.least("_before", "lowest").alias("previous_low")))
         if str(batch) not in self.alerts.partition_values():
-            self._write(self.alerts, judged.where("price_inr < previous_low").select(*ALERT_COLUMNS, "batch"))
-        # rows that an interrupted attempt has left here already do no harm
-        self.counted.append(new.select(*SNAPSHOT_KEY, "batch", "day"))
-        lowest = lows.unionByName(new.select(*TRIP, F.col("price_inr").alias("lowest"))).groupBy(*TRIP).agg(F.min("lowest").alias("lowest"))
+            judged = prices.withColumn("previous_low", before).where("not stored and price_inr < previous_low")
+            self._write(self.alerts, judged.select(*ALERT_COLUMNS, "batch"))
+        lowest = prices.groupBy(*TRIP).agg(F.min("price_inr").alias("lowest"))
         self._write(self.lows, lowest.withColumn("batch", F.lit(batch).cast("long")))
+        # last, as Spark drops persisted rows that were read from a table once that table is written to;
+        # rows that an earlier attempt has left here do no harm
+        self.counted.append(new.select(*SNAPSHOT_KEY, "batch", "day"))
         new.unpersist()
 
     @staticmethod

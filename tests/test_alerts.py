@@ -90,3 +90,20 @@ def test_a_repeated_micro_batch_changes_nothing(spark, scratch, monkeypatch):
     for _ in range(2):
         prices.add(second, 1)
         assert read(spark, scratch) == {2: 5000, 3: 4000}
+
+
+def test_stored_rows_join_the_new_ones_in_the_same_windows(spark, scratch, monkeypatch):
+    """Made-up fares without a route: a missing value is a key like any other, also in what is stored."""
+    plans, write = [], LowPrices._write
+
+    def seen(table, rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(table, rows)
+
+    monkeypatch.setattr(LowPrices, "_write", staticmethod(seen))
+    prices = LowPrices(spark, f"{scratch}/alerts", f"{scratch}/state")
+    for batch, (obs_id, airline, price) in enumerate([(1, "X", 5000), (2, "X", 100), (3, None, 4000), (4, None, 50), (5, "Y", 4000), (6, "Z", 3999)]):
+        fare = row(obs_id, airline=airline, price=price, ingested=(2 + batch, 1))
+        prices.add(spark.createDataFrame([(fare[0], None, *fare[2:])], COLS), batch)
+    assert read(spark, scratch) == {3: 5000, 6: 4000}  # 2 and 4 repeat a snapshot
+    assert plans and not any("Join" in plan for plan in plans)
